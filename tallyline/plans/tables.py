@@ -22,6 +22,45 @@ from tallyline.plans import jobs, upsert
 from tallyline.session import fresh_path
 from tallyline.sources.lines import read_line_table, read_manifest
 
+# Reference SQL (see tallyline/plans/sql) for the queries it can state exactly.
+REFERENCE_SQL = {
+    "word_count_job": "word_counts",
+    "word_count_in_mapper_job": "word_counts",
+    "word_count_upsert": "word_counts",
+    "host_mean_bytes_job": "host_means",
+    "host_mean_of_means_job": "host_mean_of_file_means",
+    "host_mean_upsert": "host_sums",
+    "pair_frequencies_job": "pair_frequencies",
+    "stripe_frequencies_job": "item_stripe_frequencies",
+    "hybrid_stripes_job": "nonempty_stripe_frequencies",
+    "stripe_count_upsert": "item_stripe_counts",
+    "neighbor_pairs": "neighbor_pairs",
+    "occurrence_stripes": "position_stripes",
+    "pair_counts": "pair_counts",
+    "pair_marginals": "pair_marginals",
+    "pair_report": "pair_report",
+    "merge_stripes": "item_stripe_counts",
+    "isolated_items": "isolated_items",
+    "top_neighbors": "top_neighbors",
+    "hosts_without_measurements": "hosts_without_valid_values",
+    "mean_split_dependence": "host_mean_beside_mean_of_means",
+    "collection_word_counts": "collection_word_counts",
+    "server_host_means": "server_host_means",
+    "store_pair_frequencies": "store_pair_frequencies",
+    "word_top_neighbors": "word_top_neighbors",
+    "word_count_as_of": "word_counts_as_of_default_cutoff",
+    "tokenize": "token_positions",
+    "split_sequences": "item_sequences",
+    "shard_word_counts": "shard_word_counts",
+    "word_pair_frequencies": "word_pair_frequencies",
+    "word_stripe_frequencies": "word_stripe_frequencies",
+    "log_fields": "log_fields",
+    "log_measurements": "log_measurements",
+    "rejected_log_lines": "rejected_log_lines",
+    "shard_means": "file_host_means",
+    "rejection_summary": "line_outcome_counts",
+}
+
 TOP_K = 10
 # Word count as of this arrival time unless a cutoff is given.
 DEFAULT_CUTOFF = "2026-03-15 00:00:00"
