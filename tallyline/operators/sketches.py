@@ -24,15 +24,22 @@ from pyspark.sql import functions as F
 DEFAULT_LG_K = 14
 
 
+def _sketch_input(column: str):
+    # The sketch skips empty strings, so every value gets the same one-character
+    # suffix: distinct values stay distinct and '' is counted like any other.
+    return F.concat(F.col(column), F.lit("."))
+
+
 def approx_distinct(df: DataFrame, column: str, alias: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """One row, ``alias double``: estimated number of distinct non-null values."""
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double").alias(alias))
+    sketch = F.hll_sketch_agg(_sketch_input(column), lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def approx_distinct_by(df: DataFrame, key: str, column: str, alias: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """``key, alias double``: estimated distinct non-null values of ``column`` per key."""
-    return (df.groupBy(key)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double").alias(alias)))
+    sketch = F.hll_sketch_agg(_sketch_input(column), lg_k)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def _misra_gries(capacity: int):

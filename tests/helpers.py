@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.sources.lines import LINE_SCHEMA
 
 
-def line_table(spark: SparkSession, lines, file: str = "f0") -> DataFrame:
-    """A line table from ``lines`` (strings or None), all in one file unless given as tuples."""
+def line_table(spark: SparkSession, lines, file: str = "f0", start: int = 0) -> DataFrame:
+    """A line table from ``lines`` (strings or None), all in one file unless given as tuples.
+
+    Offsets count up from ``start``.
+    """
     rows = []
-    for i, item in enumerate(lines):
+    for i, item in enumerate(lines, start):
         if isinstance(item, tuple):
             rows.append((item[0], i, item[1]))
         else:
