@@ -7,7 +7,8 @@ from tallyline.operators.cooccurrence import (count_stripes, fold_stripes,
                                               occurrence_stripes, pair_counts,
                                               pair_frequencies, pair_marginals,
                                               pair_report, pairs_to_stripes,
-                                              split_sequences, top_neighbors)
+                                              split_sequences,
+                                              stripe_frequencies, top_neighbors)
 from tallyline.operators.logs import (hosts_without_measurements, key_sums,
                                       log_fields, log_measurements,
                                       mean_by_key, mean_of_means,
@@ -29,6 +30,6 @@ __all__ = [
     "neighbor_pairs", "normalize_stripes", "number_rows", "occurrence_stripes",
     "pair_counts", "pair_frequencies", "pair_marginals", "pair_report", "pairs_to_stripes",
     "rejected_lines", "rejection_summary", "shard_means", "shard_word_counts",
-    "sort_by_key", "split_sequences", "tokenize", "top_neighbors", "with_origin",
+    "sort_by_key", "split_sequences", "stripe_frequencies", "tokenize", "top_neighbors", "with_origin",
     "with_outcome", "word_count", "words",
 ]

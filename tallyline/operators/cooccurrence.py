@@ -126,13 +126,32 @@ def merge_stripes(stripes: DataFrame) -> DataFrame:
 
 
 def normalize_stripes(stripes: DataFrame) -> DataFrame:
-    """Divide each entry of a count map by the map's total; an empty map stays empty."""
-    total = F.aggregate(F.map_values("stripe"), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    # The total is its own column so the lambda below reads it instead of
-    # re-summing the map for every entry.
-    with_total = stripes.select("item", "stripe", total.alias("_total"))
-    return with_total.select(
-        "item", F.transform_values("stripe", lambda k, v: v / F.col("_total")).alias("stripe"))
+    """Divide each entry of a count map by the map's total; an empty map stays empty.
+
+    The total is computed once per row and paired with every value through
+    ``arrays_zip``: a lambda that referred to the total directly would have it
+    inlined by the optimizer and recomputed for every entry.
+    """
+    values = F.map_values("stripe")
+    total = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    paired = F.arrays_zip(values.alias("v"), F.array_repeat(total, F.size(values)).alias("t"))
+    shares = F.transform(paired, lambda e: e["v"] / e["t"])
+    return stripes.select("item", F.map_from_arrays(F.map_keys("stripe"), shares).alias("stripe"))
+
+
+def stripe_frequencies(seqs: DataFrame) -> DataFrame:
+    """``item, stripe map<string, double>``: every item's neighbor shares, empty maps included.
+
+    Shares are computed in long form (a window sum per item over aggregated
+    pair counts) and folded afterwards; the fold reuses the window's
+    partitioning by item, so no further shuffle is needed.
+    """
+    occ = neighbor_occurrences(seqs, outer=True)
+    counts = occ.groupBy("item", "neighbor").agg(F.count("neighbor").alias("cnt"))
+    total = F.sum("cnt").over(Window.partitionBy("item"))
+    shares = counts.select("item", "neighbor", F.try_divide(F.col("cnt"), total).alias("share"))
+    return fold_stripes(shares, value="share", keep_empty=True).select(
+        "item", F.col("stripe").cast("map<string,double>").alias("stripe"))
 
 
 def pairs_to_stripes(counts: DataFrame) -> DataFrame:

@@ -17,10 +17,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.session import ensure_checkpoint_dir
+
 DEFAULT_LG_K = 14
 
 
@@ -43,30 +46,50 @@ def approx_distinct_by(df: DataFrame, key: str, column: str, alias: str, lg_k: i
 
 
 def _misra_gries(capacity: int):
-    """A ``mapInPandas`` function: one Misra-Gries summary per task.
+    """A ``mapInArrow`` function: one Misra-Gries summary per task.
 
     Input batches hold one ``key`` column; output rows are ``key, est, items``
-    where ``est`` is the summary's (under)estimate and one extra row with a
-    null key carries the task's number of items in ``items``.
+    where ``est`` is the summary's (under)estimate, and one extra row with a
+    null key carries the task's number of items in ``items``. Counting,
+    merging and pruning run in Arrow's compute kernels, batch by batch.
     """
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
+    def merge(tables: list[pa.Table]) -> pa.Table:
+        return (pa.concat_tables(tables).group_by("key")
+                .aggregate([("est", "sum")]).rename_columns(["key", "est"]))
+
+    def prune(summary: pa.Table) -> pa.Table:
+        # Subtract the (capacity+1)-th largest count from every counter and
+        # drop those that reach zero: each cut removes at least
+        # (capacity + 1) * cut from the total, so the amount taken from any
+        # one key stays at most seen / (capacity + 1).
+        if summary.num_rows <= capacity:
+            return summary
+        top = pc.select_k_unstable(summary, k=capacity + 1, sort_keys=[("est", "descending")])
+        cut = pc.min(pc.take(summary["est"], top)).as_py()
+        kept = summary.filter(pc.greater(summary["est"], cut))
+        return kept.set_column(1, "est", pc.subtract(kept["est"], cut))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = pa.table({"key": pa.array([], pa.string()), "est": pa.array([], pa.int64())})
+        pending, pending_rows, seen = [], 0, 0
         for batch in batches:
-            keys = batch["key"]
+            keys = batch.column(0)
             seen += len(keys)
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from every
-                # counter and drop those that reach zero: the total removed
-                # per item stays at most seen / (capacity + 1).
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "est": counters.values.astype("int64"),
-                            "items": 0})
-        tail = pd.DataFrame({"key": [None], "est": [0], "items": [seen]})
-        yield pd.concat([out, tail], ignore_index=True).astype({"est": "int64", "items": "int64"})
+            counted = pc.value_counts(keys)
+            pending.append(pa.table({"key": counted.field("values").cast(pa.string()),
+                                     "est": counted.field("counts").cast(pa.int64())}))
+            pending_rows += len(counted)
+            if pending_rows > capacity:
+                summary = prune(merge([summary, *pending]))
+                pending, pending_rows = [], 0
+        summary = prune(merge([summary, *pending]))
+        schema = pa.schema([("key", pa.string()), ("est", pa.int64()), ("items", pa.int64())])
+        counters = pa.table({"key": summary["key"], "est": summary["est"],
+                             "items": pa.array([0] * summary.num_rows, pa.int64())}, schema=schema)
+        task_total = pa.table({"key": pa.array([None], pa.string()), "est": pa.array([0], pa.int64()),
+                               "items": pa.array([seen], pa.int64())}, schema=schema)
+        yield from pa.concat_tables([counters, task_total]).to_batches()
 
     return summarize
 
@@ -81,10 +104,14 @@ def frequent_items(df: DataFrame, key: str, support: float, tolerance: float) ->
     """
     capacity = math.ceil(1.0 / tolerance)
     summaries = (df.select(F.col(key).alias("key"))
-                 .mapInPandas(_misra_gries(capacity), "key string, est long, items long"))
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("items").alias("items"))
-    # N, the number of input rows, is a scalar subquery over the same summaries.
-    n = merged.where(F.col("key").isNull()).select(F.col("items")).scalar()
+                 .mapInArrow(_misra_gries(capacity), "key string, est long, items long"))
+    # The merged summaries are small (at most ``capacity`` rows per task) and
+    # are read twice, for N and for the filter, so they are checkpointed once
+    # to the shared checkpoint folder instead of being recomputed.
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = (summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("items").alias("items"))
+              .checkpoint(eager=True))
+    n = merged.where(F.col("key").isNull()).select(F.col("items").cast("double").alias("n")).scalar()
     slack = n / F.lit(capacity + 1)
     return (merged.where(F.col("key").isNotNull())
             .where(F.col("est") >= F.lit(support) * n - slack)

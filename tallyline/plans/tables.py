@@ -287,7 +287,7 @@ def word_pair_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_stripe_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return co.normalize_stripes(co.count_stripes(sequences_of(spark, tables_dir, "text_lines")))
+    return co.stripe_frequencies(sequences_of(spark, tables_dir, "text_lines"))
 
 
 def word_top_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
