@@ -10,15 +10,12 @@ batch's output, so no row is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyline.operators.cooccurrence import neighbor_occurrences, split_sequences
+from tallyline.functions.sequences import suffix_neighbors
+from tallyline.operators.cooccurrence import split_sequences
 from tallyline.operators.logs import VALID, with_outcome
 from tallyline.operators.text import words
 from tallyline.sources.lines import LINE_SCHEMA
@@ -26,7 +23,7 @@ from tallyline.streaming.publish import batch_path, publisher, read_batches, rea
 
 WORD_COUNT_SCHEMA = "word string, cnt bigint"
 HOST_MEAN_SCHEMA = "key string, n bigint, total bigint, mean bigint"
-PAIR_FREQUENCY_SCHEMA = "item string, neighbor string, cnt bigint, rel_freq double"
+PAIR_COUNT_SCHEMA = "item string, neighbor string, cnt bigint"
 QUARANTINE_SCHEMA = "file string, offset bigint, line string, reason string"
 MEASUREMENT_SCHEMA = "file string, offset bigint, key string, value int"
 
@@ -100,42 +97,38 @@ def read_clean(spark: SparkSession, clean: str) -> DataFrame:
     return read_batches(spark, clean, MEASUREMENT_SCHEMA).drop("batch_id")
 
 
-def _stripe_merger():
-    """Build the per-item state function (a closure, so workers receive it by value)."""
-
-    def merge_stripe(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Add a micro-batch's window members of one item to its stored counts.
+def pair_count_updates(seqs: DataFrame) -> DataFrame:
+    """``item, neighbor, cnt`` rows whose sums are pair counts and, with a null neighbor, item totals.
 
-        The state is the item's stripe (neighbors and counts); the output is
-        every neighbor of the item with its new count and share, because a
-        new total changes the share of every neighbor.
-        """
-        (item,) = key
-        if state.exists:
-            neighbors, counts = state.get
-            stripe = pd.Series(list(counts), index=list(neighbors), dtype="int64")
-        else:
-            stripe = pd.Series(dtype="int64")
-        for batch in batches:
-            stripe = stripe.add(batch["neighbor"].value_counts(), fill_value=0).astype("int64")
-        state.update((list(stripe.index), [int(c) for c in stripe.values]))
-        total = int(stripe.sum())
-        yield pd.DataFrame({"item": item, "neighbor": list(stripe.index),
-                            "cnt": stripe.values.astype("int64"), "rel_freq": stripe.values / total})
-
-    return merge_stripe
+    Per line and distinct item, one row per window member (weight 1) plus one
+    row with a null neighbor weighted by the number of members. Aggregating by
+    ``(item, neighbor)`` keeps pair counts and item totals in one state store.
+    """
+    per_item = seqs.select(F.explode(F.array_distinct("items")).alias("item"), "items")
+    members = per_item.select("item", suffix_neighbors(F.col("items"), F.col("item")).alias("_s"))
+    rows = members.where(F.size("_s") > 0).select(
+        "item", F.size("_s").alias("_len"),
+        F.explode(F.array_append(F.col("_s"), F.lit(None).cast("string"))).alias("neighbor"))
+    weight = F.when(F.col("neighbor").isNull(), F.col("_len")).otherwise(F.lit(1)).cast("bigint")
+    return rows.select("item", "neighbor", weight.alias("cnt"))
 
 
 def start_pair_frequencies(lines: DataFrame, output: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Running window counts per item in checkpointed state; publishes changed items' frequencies."""
-    occurrences = neighbor_occurrences(split_sequences(lines, keep=()))
-    updated = occurrences.groupBy("item").applyInPandasWithState(
-        _stripe_merger(), PAIR_FREQUENCY_SCHEMA, "neighbors array<string>, counts array<bigint>",
-        "update", GroupStateTimeout.NoTimeout)
-    return _start(updated, publisher(output), checkpoint, "pair_frequencies", trigger=trigger)
+    """Running pair counts and item totals in checkpointed state, published after each batch.
+
+    Each batch publishes every pair whose count changed and every item whose
+    total changed (neighbor null); :func:`read_pair_frequencies` divides the
+    latest count by the latest total.
+    """
+    updates = pair_count_updates(split_sequences(lines, keep=()))
+    state = updates.groupBy("item", "neighbor").agg(F.sum("cnt").alias("cnt"))
+    return _start(state, publisher(output), checkpoint, "pair_frequencies", trigger=trigger)
 
 
 def read_pair_frequencies(spark: SparkSession, output: str) -> DataFrame:
-    latest = read_latest(spark, output, PAIR_FREQUENCY_SCHEMA, ["item", "neighbor"])
-    return latest.select("item", "neighbor", "rel_freq")
+    latest = read_latest(spark, output, PAIR_COUNT_SCHEMA, ["item", "neighbor"])
+    pairs = latest.where(F.col("neighbor").isNotNull())
+    totals = latest.where(F.col("neighbor").isNull()).select("item", F.col("cnt").alias("_total"))
+    return (pairs.join(totals, "item")
+            .select("item", "neighbor", (F.col("cnt") / F.col("_total")).alias("rel_freq")))
