@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import cooccurrence as co
 from tallyline.operators import logs, sketches, text
 from tallyline.plans import tables
-from tests.helpers import line_table, rows_of
+from tests.helpers import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -102,4 +102,3 @@ def test_word_count_as_of_grows_with_cutoff(spark, sf):
     late_map = {k[0]: k[1] for k in late}
     assert all(late_map.get(w, 0) >= c for w, c in early_map.items())
     assert tables.word_count_as_of(spark, sf, "2000-01-01 00:00:00").count() == 0
-    assert line_table is not None

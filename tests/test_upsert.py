@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from tallyline.operators import cooccurrence as co
-from tallyline.operators import logs, text
+from tallyline.operators import text
 from tallyline.plans import upsert
 from tests.helpers import line_table, rows_of
 
@@ -63,4 +63,3 @@ def test_host_sums_and_stripes(spark):
     stripes = upsert.upsert_stripe_counts(spark, items, _store(), max_files=1)
     assert rows_of(stripes) == rows_of(co.count_stripes(co.split_sequences(items)))
     assert {r["item"]: r["stripe"] for r in stripes.collect()}["q"] == {}
-    assert logs is not None
