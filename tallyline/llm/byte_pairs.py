@@ -206,11 +206,11 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             .withColumn("decoded", codec.decode(F.col("token_ids"))))
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
-    """Per encoded document the number of ids and digests of the ids and of the decoded bytes."""
+def token_digests(encoded: DataFrame, *columns: str) -> DataFrame:
+    """Per encoded document the number of ids, digests of ids and decoded bytes, and ``columns`` as they are."""
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *columns)
 
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
