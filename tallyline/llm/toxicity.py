@@ -76,20 +76,23 @@ class ToxicityModel:
     intercept: float
 
 
-def train(labelled: DataFrame, max_docs: int = TRAIN_DOCS) -> ToxicityModel:
-    """A model of ``toxic`` (0 or 1) from ``text, toxic``.
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> ToxicityModel:
+    """A model of ``toxic`` (0 or 1) in ``labels`` from the texts of ``docs``, joined by ``doc_id``.
 
-    At most ``max_docs`` texts are learned from, those with the smallest
-    hashes; only their distinct features reach the learner. Rows with a null
-    label are left out. Without any row every text scores 0.5.
+    At most ``max_docs`` labels are learned from, those whose ids have the
+    smallest hashes; they alone are sent to the texts, and only the distinct
+    features of their texts reach the learner. Rows with a null id or label are
+    left out. Without any row every text scores 0.5.
     """
     @F.arrow_udf("binary")
     def distinct(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(features(t.as_py())).tobytes() for t in texts], pa.binary())
 
-    sample = (labelled.where("toxic is not null").select("toxic", "text", F.xxhash64("text").alias("h"))
-              .orderBy("h").limit(max_docs).select("toxic", distinct(F.col("text").cast("binary")).alias("f")))
-    rows = [(np.frombuffer(bytes(r["f"]), np.uint32), int(r["toxic"])) for r in sample.toLocalIterator()]
+    sample = (labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+              .orderBy(F.xxhash64("doc_id")).limit(max_docs))
+    found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+             .select("toxic", distinct(F.col("text").cast("binary")).alias("f")))
+    rows = [(np.frombuffer(bytes(r["f"]), np.uint32), int(r["toxic"])) for r in found.toLocalIterator()]
     seen, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *(f for f, _ in rows)]), return_counts=True)
     known = seen[counts >= MIN_DOCS]
     rows = [(places[known.take(places, mode="clip") == f], label)
@@ -127,5 +130,5 @@ def held_out_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = train(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2))
     return with_toxicity(docs, model).drop("text")
