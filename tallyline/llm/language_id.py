@@ -115,17 +115,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, max_docs: int = TRAIN_DOCS) -> ByteConvolution | None:
     """A network for the values of ``lang`` in ``labelled`` (``text, lang``).
 
-    It learns from at most ``max_docs`` texts, those with the smallest hashes,
-    and from ``WINDOWS_PER_DOC`` windows spread over each. Rows without text or
+    It learns from at most ``max_docs`` different texts, those with the smallest
+    hashes, and from ``WINDOWS_PER_DOC`` windows spread over each. Rows without text or
     language are left out; without any row there is no network.
     """
     def window(i: int) -> Column:
         raw = "cast(text as binary)"
         return F.expr(f"substring({raw}, cast(length({raw}) * {i} / {WINDOWS_PER_DOC} as int) + 1, {WINDOW})")
 
-    rows = (labelled.where("text <> '' and lang is not null")
-            .select("lang", F.xxhash64("text").alias("h"), F.array(*map(window, range(WINDOWS_PER_DOC))).alias("w"))
-            .orderBy("h").limit(max_docs).collect())
+    usable = labelled.where("text <> '' and lang is not null").withColumn("_h", F.xxhash64("text"))
+    highest = usable.select("_h").distinct().orderBy("_h").limit(max_docs).agg(F.max("_h")).first()[0]
+    rows = (usable.where(F.col("_h") <= highest).groupBy("_h")
+            .agg(F.min(F.struct("lang", F.array(*map(window, range(WINDOWS_PER_DOC))).alias("w"))).alias("r"))
+            .orderBy("_h").select("r.*").collect())
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})
