@@ -16,9 +16,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -32,7 +32,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # The characters of \s in PIECES. A run of others with one space before it can be split on its own.
 SPACE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 300_000
 NEVER = 1 << 60
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -103,8 +103,12 @@ class BytePairs:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        text = piece.decode("latin-1")
+        greedy = [rank for _, (rank, _) in self.automaton.iter_long(text)]
+        if all(map(self.compatible, greedy, greedy[1:])):
+            return greedy
         entries: dict[int, tuple[int, int] | None] = {}
-        for end, entry in self.automaton.iter(piece.decode("latin-1")):
+        for end, entry in self.automaton.iter(text):
             entries[end + 1 - entry[1]] = entry  # longer entries end later, so the longest stays
         found, at, size, fits = [], 0, len(piece), self.fits
         given_up, last = set(), None
@@ -137,8 +141,10 @@ class BytePairs:
         return self.starts[entry]
 
     def _word(self, word: str) -> bytes:
-        ids = chain.from_iterable(self.encode_piece(p.encode()) for p in self.pieces.findall(word))
-        return np.fromiter(ids, np.int32).tobytes()
+        ids = array("i")
+        for piece in self.pieces.findall(word):
+            ids.extend(self.encode_piece(piece.encode()))
+        return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         words, known = WORDS.findall(text), self.words
@@ -152,10 +158,14 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(data: bytes) -> BytePairs:
+def _ranks(data: bytes) -> dict[bytes, int]:
     rows = (line.split() for line in data.splitlines() if line)
-    return BytePairs({base64.b64decode(token): int(rank) for token, rank in rows})
+    return {base64.b64decode(token): int(rank) for token, rank in rows}
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(data: bytes) -> BytePairs:
+    return BytePairs(_ranks(data))
 
 
 class Codec:
@@ -188,9 +198,11 @@ class Codec:
 
         @F.arrow_udf("binary")
         def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = _vocabulary(data)
+            tokens = {rank: token for token, rank in _ranks(data).items()}
             for rows in batches:
-                yield pa.array([vocabulary.decode(r.as_py() or ()) for r in rows], pa.binary())
+                ids, ends = rows.flatten().to_numpy(), np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+                yield pa.array([b"".join(map(tokens.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])],
+                               pa.binary())
 
         return texts(ids)
 
