@@ -14,7 +14,9 @@ dealt out by content:
 * An anchor met once has no match. A run whose whole text is met again has
   matches for all of its suffixes.
 * Only where runs with equal anchors differ, as at the edges of copied
-  passages, are single suffixes compared, one run for each distinct text.
+  passages, are single suffixes compared, one run for each distinct text. Each
+  prefix holds all of a fixed stretch before its anchor or all of one after it,
+  so suffixes whose stretch no other run shares are left out.
 
 Prefixes are ordered by a hash of their bytes instead of the bytes. That keeps
 equal ones together, which is all that is asked of the order.
@@ -39,9 +41,9 @@ _rng = np.random.default_rng(20)
 _BYTES = _rng.integers(0, 1 << 64, 256, np.uint64)
 _FACTORS = _rng.integers(0, 1 << 64, 64, np.uint64) | np.uint64(1)
 
-RUNS = "array<struct<anchor: bigint, whole: bigint, start: int, last: int>>"
-_RUN_FIELDS = [pa.field("anchor", pa.int64()), pa.field("whole", pa.int64()), pa.field("start", pa.int32()),
-               pa.field("last", pa.int32())]
+RUNS = "array<struct<anchor: bigint, whole: bigint, before: bigint, after: bigint, start: int, last: int, turn: int>>"
+_RUN_FIELDS = [*(pa.field(c, pa.int64()) for c in ("anchor", "whole", "before", "after")),
+               *(pa.field(c, pa.int32()) for c in ("start", "last", "turn"))]
 
 
 def _rolling(data: np.ndarray, length: int) -> np.ndarray:
@@ -72,9 +74,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def runs_of(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
-    """Runs of starts with one anchor: the anchor, a hash of the run's text, its first and last start."""
-    data, anchors, firsts = np.frombuffer(text, np.uint8), [], []
+def runs_of(text: bytes, length: int = LENGTH) -> list[np.ndarray]:
+    """Runs of starts with one anchor, as columns named like the fields of ``RUNS``.
+
+    ``whole`` is a hash of the run's text, ``before`` and ``after`` are hashes of
+    the stretches beside the anchor. Prefixes that start at ``turn`` or earlier
+    hold all of the first, those that start there or later all of the second.
+    """
+    data, anchors, firsts, places = np.frombuffer(text, np.uint8), [], [], []
     width = length - ANCHOR_BYTES + 1
     starts = len(data) - length + 1
     for at in range(0, starts, BLOCK):
@@ -83,26 +90,31 @@ def runs_of(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, list[int], n
         packed = (hashes & ~np.uint64(2 * BLOCK - 1)) | np.arange(len(hashes), dtype=np.uint64)
         least = _sliding_minimum(packed, width)
         change = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        anchors.append(hashes[(least[change] & np.uint64(2 * BLOCK - 1)).astype(np.int64)])
+        place = (least[change] & np.uint64(2 * BLOCK - 1)).astype(np.int64)
+        anchors.append(hashes[place].view(np.int64))
+        places.append(place + at)
         firsts.append(change + at)
     if not anchors:
-        return np.empty(0, np.int64), [], np.empty(0, np.int32), np.empty(0, np.int32)
-    first = np.concatenate(firsts)
-    last = np.append(first[1:], starts) - 1
+        return [np.empty(0, f.type.to_pandas_dtype()) for f in _RUN_FIELDS]
+    first, place = np.concatenate(firsts), np.concatenate(places)
+    last, turn, end = np.append(first[1:], starts) - 1, place - (length - ANCHOR_BYTES) // 2, place + ANCHOR_BYTES
+
+    def hashed(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        pieces = (view[a:b] for a, b in zip(begins.tolist(), ends.tolist()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(first)).view(np.int64)
+
     view = memoryview(text)
-    whole = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
-    return np.concatenate(anchors), whole, first, last
+    return [np.concatenate(anchors), hashed(first, last + length), hashed(np.maximum(turn, 0), place),
+            hashed(end, turn + length), *(c.astype(np.int32) for c in (first, last, turn))]
 
 
 def _runs_column(length: int):
     @F.arrow_udf(RUNS)
     def runs(texts: pa.Array) -> pa.Array:
         found = [runs_of(t.as_py() or b"", length) for t in texts]
-        anchor, whole, first, last = ([np.asarray(f[i], kind) for f in found] for i, kind in
-                                      enumerate((np.uint64, np.uint64, np.int32, np.int32)))
-        ends = np.cumsum([0, *map(len, anchor)], dtype=np.int32)
-        columns = [pa.array(np.concatenate(c).view(kind)) for c, kind in
-                   ((anchor, np.int64), (whole, np.int64), (first, np.int32), (last, np.int32))]
+        ends = np.cumsum([0, *(len(f[0]) for f in found)], dtype=np.int32)
+        columns = [pa.array(np.concatenate([np.empty(0, f.type.to_pandas_dtype()), *c]), f.type)
+                   for f, c in zip(_RUN_FIELDS, zip(*found) if found else [()] * len(_RUN_FIELDS))]
         return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, fields=_RUN_FIELDS))
 
     return runs
@@ -151,10 +163,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                .where("n > 1").select("anchor", "mixed"))
     again = _stored(runs.join(anchors, "anchor"), "repeated-anchors")
     texts = _stored(again.groupBy("anchor", "whole", "mixed").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "mark", "start", "last")).alias("first")), "run-texts")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "mark", "start", "last", "turn", "before", "after")).alias("first")), "run-texts")
     copied = (again.join(texts.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
               .select("doc_id", "mark", "start", (F.col("last") + length).alias("end")))
-    compared = (texts.where("mixed").select("first.*", "anchor", (F.col("n") == 1).alias("single"))
+    compared = (_comparable(texts.where("mixed").select("first.*", "anchor", (F.col("n") == 1).alias("single")))
                 .groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"))
                 .agg(F.collect_list(F.struct("anchor", "single", "start", "last")).alias("runs")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("mark") == F.col("_mark"))
@@ -167,6 +179,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return copied.unionByName(edges)
 
 
+def _comparable(runs: DataFrame) -> DataFrame:
+    """``runs`` cut down to the starts whose stretch beside the anchor stands in another run too."""
+    for side in ("before", "after"):
+        shared = (runs.groupBy("anchor", side).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                  .select("anchor", side, F.lit(True).alias(f"{side}_shared")))
+        runs = runs.join(shared, ["anchor", side], "left")
+    return (runs.withColumn("start", F.expr("if(before_shared, start, greatest(start, turn + 1))"))
+            .withColumn("last", F.expr("if(after_shared, last, least(last, turn - 1))")).where("start <= last"))
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Maximal stretches covered by the given ones; stretches that touch become one."""
     order = np.argsort(starts, kind="stable")
