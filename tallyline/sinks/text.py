@@ -52,7 +52,7 @@ def write_stripes(df: DataFrame, path: str) -> None:
 def read_key_values(spark: SparkSession, path: str, key: str = "key", value: str = "value",
                     value_type: str = "bigint") -> DataFrame:
     """Parse ``key<TAB>value`` lines; the value follows the last tab."""
-    text = spark.read.text(path)
+    text = spark.read.text(path, lineSep="\n")
     raw_value = F.substring_index("value", "\t", -1)
     key_col = F.expr("substring(value, 1, length(value) - length(substring_index(value, '\t', -1)) - 1)")
     return text.select(key_col.alias(key), raw_value.cast(value_type).alias(value))
@@ -64,7 +64,7 @@ def read_pairs(spark: SparkSession, path: str, value: str = "rel_freq") -> DataF
     The value follows the last tab. The key holds exactly one space, the one
     after the comma, because neither item contains a space.
     """
-    text = spark.read.text(path).select(
+    text = spark.read.text(path, lineSep="\n").select(
         F.expr("substring(value, 1, length(value) - length(substring_index(value, '\\t', -1)) - 1)").alias("_pair"),
         F.substring_index("value", "\t", -1).cast("double").alias(value))
     return text.select(
@@ -80,7 +80,7 @@ def read_stripes(spark: SparkSession, path: str) -> DataFrame:
     gives ``item,`` followed by one ``neighbor``, ``:``, ``value,`` triple per
     entry (the last value has no comma). A bare item is a line with no space.
     """
-    parts = spark.read.text(path).select(F.split(F.col("value"), " ").alias("_p"))
+    parts = spark.read.text(path, lineSep="\n").select(F.split(F.col("value"), " ").alias("_p"))
     p = F.col("_p")
     n_entries = ((F.size(p) - 1) / 3).cast("int")
     head = F.element_at(p, 1)

@@ -62,3 +62,14 @@ def test_stripe_layout(spark, tmp_out):
     assert _written(tmp_out) == [b"a, b : 0.5, c : 0.5", b"b", b"c, b : 1.0", b"q"]
     sinks.write_pairs(co.pair_frequencies(co.pair_counts(seqs)), tmp_out + "-p")
     assert _written(tmp_out + "-p") == [b"(a, b)\t0.5", b"(a, c)\t0.5", b"(c, b)\t1.0"]
+
+
+def test_carriage_returns_stay_in_items_and_hosts(spark, tmp_out):
+    folder = os.path.dirname(tmp_out)
+    line_table(spark, [("a", "a b\r a b\r")]).write.parquet(f"{folder}/items")
+    line_table(spark, [("a", "h\r1 x 10"), ("a", "h\r1 x 20")]).write.parquet(f"{folder}/logs")
+    pairs = jobs.run_pair_frequencies(spark, f"{folder}/items", f"{folder}/pairs")
+    assert rows_of(pairs) == {("a", "b\r", 1.0): 1, ("b\r", "a", 1.0): 1}
+    stripes = jobs.run_stripe_frequencies(spark, f"{folder}/items", f"{folder}/stripes")
+    assert {r["item"]: r["stripe"] for r in stripes.collect()} == {"a": {"b\r": 1.0}, "b\r": {"a": 1.0}}
+    assert rows_of(jobs.run_host_mean(spark, f"{folder}/logs", f"{folder}/means")) == {("h\r1", 15): 1}
