@@ -1,6 +1,6 @@
 """Command line entry for the batch jobs.
 
-    spark-submit -m tallyline.cli word-count INPUT OUTPUT [--format text]
+    spark-submit --py-files tallyline.zip tallyline/cli.py word-count INPUT OUTPUT [--format text]
     python -m tallyline.cli host-mean INPUT OUTPUT --master local[8]
 
 INPUT is a Parquet line table (``file, offset, line``) or, with
