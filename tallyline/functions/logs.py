@@ -1,7 +1,9 @@
 """Field access and validation for web server log lines.
 
 A log line is split like a sequence (every single space, trailing empty
-fields dropped). The first field is the client key, the last the measurement.
+fields dropped). The first field is the client key, the last the measurement. Both
+are cut out of the line directly: a space left after trimming the end means
+that there are two fields or more.
 """
 
 from __future__ import annotations
@@ -18,12 +20,17 @@ TOO_FEW_FIELDS = "too_few_fields"
 NOT_AN_INTEGER = "not_an_integer"
 
 
-def first_field(items: Column) -> Column:
-    return F.try_element_at(items, F.lit(1))
+def has_two_fields(line: Column) -> Column:
+    """Whether a line has at least two fields; null for a null line."""
+    return F.instr(F.rtrim(line), " ") > 0
 
 
-def last_field(items: Column) -> Column:
-    return F.try_element_at(items, F.lit(-1))
+def first_field(line: Column) -> Column:
+    return F.substring_index(F.rtrim(line), " ", 1)
+
+
+def last_field(line: Column) -> Column:
+    return F.substring_index(F.rtrim(line), " ", -1)
 
 
 def parse_int32(raw: Column) -> Column:
@@ -35,8 +42,31 @@ def parse_int32(raw: Column) -> Column:
     return F.when(raw.rlike(INT32_PATTERN), raw.try_cast("int"))
 
 
-def line_outcome(line: Column, items: Column) -> Column:
+def line_outcome(line: Column) -> Column:
     """``valid``, ``too_few_fields`` (null line or under two fields) or ``not_an_integer``."""
-    return (F.when(line.isNull() | (F.size(items) < 2), F.lit(TOO_FEW_FIELDS))
-            .when(parse_int32(last_field(items)).isNull(), F.lit(NOT_AN_INTEGER))
-            .otherwise(F.lit(VALID)))
+    return (F.when(parse_int32(last_field(line)).isNotNull() & has_two_fields(line), F.lit(VALID))
+            .when(has_two_fields(line), F.lit(NOT_AN_INTEGER))
+            .otherwise(F.lit(TOO_FEW_FIELDS)))
+
+
+MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+CLOCK_PATTERN = (r"\A[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}"
+                 r":[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+
+
+def request_time(line: Column) -> Column:
+    """The clock time right after the first ``[``, such as ``07/Mar/2026:16:05:49``, else null.
+
+    It is taken as written: a ``timestamp_ntz`` that no time zone moves.
+    """
+    opened = F.instr(line, "[")
+    stamp = F.when(opened > 0, F.substr(line, opened + 1, F.lit(20)))
+    month = ((F.instr(F.lit(MONTHS), F.substring(stamp, 4, 3)) + 2) / 3).cast("int").cast("string")
+    written = F.concat(F.substring(stamp, 8, 4), F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"),
+                       F.substring(stamp, 1, 2), F.lit(" "), F.substring(stamp, 13, 8))
+    return F.when(stamp.rlike(CLOCK_PATTERN), written.try_cast("timestamp_ntz"))
+
+
+def hour_number(time: Column) -> Column:
+    """Clock hours since the start of 1970."""
+    return F.unix_date(time.cast("date")) * 24 + F.hour(time)

@@ -67,6 +67,12 @@ def neighbor_occurrences(seqs: DataFrame, by: tuple[str, ...] = (), outer: bool
     return distinct.select(*by, "item", explode(suffix_neighbors(F.col("items"), F.col("item"))).alias("neighbor"))
 
 
+def distinct_neighbor_occurrences(seqs: DataFrame) -> DataFrame:
+    """``item, neighbor``: every neighbor of an item once per line."""
+    distinct = seqs.select("items", F.explode(F.array_distinct("items")).alias("item"))
+    return distinct.select("item", F.explode(F.array_distinct(suffix_neighbors("items", "item"))).alias("neighbor"))
+
+
 def pair_counts(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``by..., item, neighbor, cnt``: window counts summed over all sequences.
 
@@ -78,20 +84,26 @@ def pair_counts(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def pair_marginals(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """``by..., item, total``: the summed window length of each item."""
-    return counts.groupBy(*by, "item").agg(F.sum("cnt").cast("bigint").alias("total"))
+def pair_marginals(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``by..., item, total``: the summed window length of each item that has a neighbor.
+
+    Only window lengths are summed, one per distinct item of a line, so no
+    pair is ever built.
+    """
+    distinct = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
+    return (distinct.groupBy(*by, "item")
+            .agg(F.sum(F.size(suffix_neighbors("items", "item"))).cast("bigint").alias("total"))
+            .where(F.col("total") > 0))
 
 
-def pair_frequencies(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """``by..., item, neighbor, rel_freq``: each count divided by its item's total.
+def pair_frequencies(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``by..., item, neighbor, rel_freq``: each pair count divided by its item's total.
 
-    An unordered window sum over the item: one shuffle of the (already
-    aggregated) pair counts by item, whose size per item is bounded by the
-    number of distinct neighbors.
+    The totals are one row per item. The join is left to the planner, which
+    broadcasts them when they are small and splits a hot item otherwise.
     """
-    total = F.sum("cnt").over(Window.partitionBy(*by, "item"))
-    return counts.select(*by, "item", "neighbor", (F.col("cnt") / total).alias("rel_freq"))
+    return (pair_counts(seqs, by).join(pair_marginals(seqs, by), [*by, "item"])
+            .select(*by, "item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq")))
 
 
 def count_stripes(seqs: DataFrame) -> DataFrame:
@@ -159,30 +171,29 @@ def pairs_to_stripes(counts: DataFrame) -> DataFrame:
     return normalize_stripes(fold_stripes(counts))
 
 
-def pair_report(counts: DataFrame) -> DataFrame:
+def pair_report(seqs: DataFrame) -> DataFrame:
     """``item, neighbor, is_total, cnt``: pair counts plus one subtotal row per item.
 
-    Grouping sets give the subtotal with a null neighbor; ``is_total`` comes
-    from ``grouping``. Order with ``item, is_total desc, neighbor``.
+    Subtotal rows have a null neighbor. Order with ``item, is_total desc, neighbor``.
     """
-    return (counts.groupingSets([["item", "neighbor"], ["item"]], "item", "neighbor")
-            .agg(F.sum("cnt").cast("bigint").alias("cnt"),
-                 (F.grouping("neighbor") == 1).alias("is_total"))
-            .select("item", "neighbor", "is_total", "cnt"))
+    pairs = pair_counts(seqs).select("item", "neighbor", F.lit(False).alias("is_total"), "cnt")
+    totals = pair_marginals(seqs).select("item", F.lit(None).cast("string").alias("neighbor"),
+                                         F.lit(True).alias("is_total"), F.col("total").alias("cnt"))
+    return pairs.unionByName(totals)
 
 
-def top_neighbors(counts: DataFrame, k: int = 10) -> DataFrame:
+def top_neighbors(seqs: DataFrame, k: int = 10) -> DataFrame:
     """``item, rank, neighbor, cnt, rel_freq``: the ``k`` most frequent neighbors per item.
 
     Ties break by neighbor in byte order. ``rel_freq`` divides by the item's
-    total over all neighbors, not only the top ``k``.
+    total over all neighbors, not only the top ``k``. Ranking comes first, so
+    each task cuts its pairs to ``k`` per item before they are shuffled.
     """
-    by_item = Window.partitionBy("item")
-    ranked = (counts.withColumn("_total", F.sum("cnt").over(by_item))
-              .withColumn("rank", F.row_number().over(by_item.orderBy(F.desc("cnt"), F.asc("neighbor")))))
-    return (ranked.where(F.col("rank") <= k)
+    order = Window.partitionBy("item").orderBy(F.desc("cnt"), F.asc("neighbor"))
+    ranked = pair_counts(seqs).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (ranked.join(pair_marginals(seqs), "item")
             .select("item", F.col("rank").cast("int").alias("rank"), "neighbor", "cnt",
-                    (F.col("cnt") / F.col("_total")).alias("rel_freq")))
+                    (F.col("cnt") / F.col("total")).alias("rel_freq")))
 
 
 def isolated_items(seqs: DataFrame) -> DataFrame:

@@ -12,19 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.logs import (VALID, first_field, last_field,
-                                      line_outcome, parse_int32)
-from tallyline.functions.sequences import split_items
+from tallyline.functions.logs import (VALID, first_field, has_two_fields,
+                                      last_field, line_outcome, parse_int32)
 
 
 def log_fields(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
     """``keep..., key, raw_value`` for non-null lines with at least two fields."""
-    items = split_items(F.col(line))
-    return (lines.where(F.col(line).isNotNull())
-            .select(*keep, items.alias("_items"))
-            .where(F.size("_items") >= 2)
-            .select(*keep, first_field(F.col("_items")).alias("key"),
-                    last_field(F.col("_items")).alias("raw_value")))
+    text = F.col(line)
+    return lines.where(has_two_fields(text)).select(
+        *keep, first_field(text).alias("key"), last_field(text).alias("raw_value"))
 
 
 def log_measurements(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
@@ -40,13 +36,10 @@ def with_outcome(lines: DataFrame, line: str = "line") -> DataFrame:
     Every input row keeps exactly one outcome, so valid and rejected rows
     partition the input.
     """
-    items = split_items(F.col(line))
-    return (lines.withColumn("_items", items)
-            .withColumn("outcome", line_outcome(F.col(line), F.col("_items")))
-            .withColumn("key", F.when(F.col("outcome") != "too_few_fields", first_field(F.col("_items"))))
-            .withColumn("value", F.when(F.col("outcome") == VALID,
-                                        parse_int32(last_field(F.col("_items")))))
-            .drop("_items"))
+    text, outcome = F.col(line), F.col("outcome")
+    return (lines.withColumn("outcome", line_outcome(text))
+            .withColumn("key", F.when(outcome != "too_few_fields", first_field(text)))
+            .withColumn("value", F.when(outcome == VALID, parse_int32(last_field(text)))))
 
 
 def rejected_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
@@ -68,6 +61,11 @@ def key_sums(measurements: DataFrame, by: tuple[str, ...] = ("key",), value: str
             .agg(F.count(value).alias("n"), F.sum(F.col(value).cast("bigint")).alias("total")))
 
 
+def merge_key_sums(sums: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """``by..., n, total``: partial counts and sums added up per group."""
+    return sums.groupBy(*by).agg(F.sum("n").cast("bigint").alias("n"), F.sum("total").cast("bigint").alias("total"))
+
+
 def mean_expr(total: str = "total", n: str = "n") -> Column:
     """Truncated mean ``total div n`` as ``bigint``."""
     return F.expr(f"{total} div {n}").cast("bigint")
@@ -123,9 +121,3 @@ def hosts_without_measurements(lines: DataFrame, line: str = "line") -> DataFram
                  F.max(parse_int32(F.col("raw_value")).isNotNull()).alias("_any_valid"))
             .where(~F.col("_any_valid"))
             .select("key", "lines"))
-
-
-def mean_by_key_by(measurements: DataFrame, by: tuple[str, ...], key: str = "key",
-                   value: str = "value") -> DataFrame:
-    """``by..., key, mean``: truncated mean per key within each ``by`` group."""
-    return key_sums(measurements, (*by, key), value).select(*by, key, mean_expr().alias("mean"))

@@ -37,3 +37,25 @@ def arrival_rank(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     m = manifest.select("file", "arrived_at")
     return (files.join(m, "file", "left")
             .orderBy(F.col("arrived_at").asc_nulls_last(), F.col("file")))
+
+
+def copied_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``kind, file, copy_of, lines``: files whose content equals that of an earlier file of their kind.
+
+    ``lines`` has ``kind, file, offset, line``. A file's content is its set of
+    distinct ``(offset, line)`` rows, compared by their number and two 64-bit
+    hashes. The earliest file to arrive is the original; files without an
+    arrival come last, ties go by path.
+    """
+    present = F.col("line").isNotNull()
+    rows = lines.select("kind", "file", F.xxhash64("offset", "line", present).alias("a"),
+                        F.xxhash64(F.lit("row"), present, "line", "offset").alias("b")).distinct()
+    content = ["kind", "lines", "a", "b"]
+    files = (rows.groupBy("kind", "file")
+             .agg(F.count(F.lit(1)).alias("lines"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+             .join(manifest.select("file", "arrived_at"), "file", "left"))
+    order = F.struct(F.col("arrived_at").isNull(), "arrived_at", "file")
+    originals = (files.groupBy(*content).agg(F.min_by("file", order).alias("copy_of"), F.count(F.lit(1)).alias("n"))
+                 .where(F.col("n") > 1))
+    return (files.join(originals, content).where(F.col("file") != F.col("copy_of"))
+            .select("kind", "file", "copy_of", "lines"))

@@ -10,13 +10,14 @@ folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import cooccurrence as co
-from tallyline.operators import logs, sketches, text
-from tallyline.operators.manifest import arrived_by, with_origin
+from tallyline.operators import item_models, logs, requests, sketches, text
+from tallyline.operators.manifest import arrived_by, copied_files, with_origin
 from tallyline.operators.ordering import number_rows
 from tallyline.plans import jobs, upsert
 from tallyline.session import fresh_path
@@ -62,7 +63,7 @@ REFERENCE_SQL = {
 }
 
 TOP_K = 10
-# Word count as of this arrival time unless a cutoff is given.
+# Arrival time that parts early files from late ones unless another is given.
 DEFAULT_CUTOFF = "2026-03-15 00:00:00"
 # Frequent items: the share a word or pair must reach, and the allowed error.
 HEAVY_WORD_SUPPORT, HEAVY_WORD_TOLERANCE = 0.001, 0.00005
@@ -177,6 +178,14 @@ def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    HEAVY_WORD_SUPPORT, HEAVY_WORD_TOLERANCE)
 
 
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.file_keywords(lines_of(spark, tables_dir, "text_lines"), TOP_K)
+
+
+def word_count_by_case_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.merge_word_forms(text.word_count(lines_of(spark, tables_dir, "text_lines")))
+
+
 # --- log operators -----------------------------------------------------------------
 
 def log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,8 +219,24 @@ def hosts_without_measurements(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def server_host_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = with_origin(lines_of(spark, tables_dir, "access_lines"), manifest_of(spark, tables_dir), "server")
-    return logs.mean_by_key_by(logs.log_measurements(lines, keep=("server",)), ("server",))
+    measured = logs.log_measurements(lines_of(spark, tables_dir, "access_lines"), keep=("file",))
+    sums = logs.key_sums(measured, ("file", "key"))
+    return logs.merge_key_sums(with_origin(sums, manifest_of(spark, tables_dir), "server"),
+                               ("server", "key")).select("server", "key", logs.mean_expr().alias("mean"))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.client_visits(lines_of(spark, tables_dir, "access_lines"))
+
+
+def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.line_lateness(lines_of(spark, tables_dir, "access_lines"), manifest_of(spark, tables_dir))
+
+
+def duplicate_file_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kinds = {"access": "access_lines", "error": "error_lines", "text": "text_lines", "items": "item_lines"}
+    lines = [lines_of(spark, tables_dir, table).withColumn("kind", F.lit(kind)) for kind, table in kinds.items()]
+    return copied_files(reduce(DataFrame.unionByName, lines), manifest_of(spark, tables_dir))
 
 
 def approx_distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,11 +263,11 @@ def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_marginals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return co.pair_marginals(co.pair_counts(sequences_of(spark, tables_dir)))
+    return co.pair_marginals(sequences_of(spark, tables_dir))
 
 
 def pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    report = co.pair_report(co.pair_counts(sequences_of(spark, tables_dir)))
+    report = co.pair_report(sequences_of(spark, tables_dir))
     numbered = number_rows(report, [F.col("item"), F.col("is_total").desc(), F.col("neighbor")])
     return numbered.select("row_no", "item", "neighbor", "is_total", "cnt")
 
@@ -256,17 +281,17 @@ def isolated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return co.top_neighbors(co.pair_counts(sequences_of(spark, tables_dir)), TOP_K)
+    return co.top_neighbors(sequences_of(spark, tables_dir), TOP_K)
 
 
 def store_pair_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = with_origin(lines_of(spark, tables_dir, "item_lines"), manifest_of(spark, tables_dir), "store")
     seqs = co.split_sequences(lines, keep=("store",))
-    return co.pair_frequencies(co.pair_counts(seqs, by=("store",)), by=("store",))
+    return co.pair_frequencies(seqs, by=("store",))
 
 
 def approx_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    occ = co.neighbor_occurrences(sequences_of(spark, tables_dir))
+    occ = co.distinct_neighbor_occurrences(sequences_of(spark, tables_dir))
     return sketches.approx_distinct_by(occ, "item", "neighbor", "distinct_neighbors")
 
 
@@ -279,11 +304,27 @@ def frequent_pairs_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.substring_index("pair", " ", -1).alias("neighbor"), "est_cnt")
 
 
+def next_item_backtest(spark: SparkSession, tables_dir: str, split: str = DEFAULT_CUTOFF) -> DataFrame:
+    lines, manifest = lines_of(spark, tables_dir, "item_lines"), manifest_of(spark, tables_dir)
+    early = F.col("arrived_at") < F.lit(split).cast("timestamp_ntz")
+    training = lines.join(manifest.where(early).select("file"), "file", "left_semi")
+    test = with_origin(lines, manifest.where(~early), "store")
+    return item_models.next_item_hits(co.split_sequences(training, keep=()),
+                                      co.split_sequences(test, keep=("store",)), "store", TOP_K)
+
+
+def frequent_item_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return item_models.frequent_item_sets(sequences_of(spark, tables_dir))
+
+
+def item_walk_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return item_models.walk_scores(sequences_of(spark, tables_dir))
+
+
 # --- words as sequences ------------------------------------------------------------
 
 def word_pair_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    seqs = sequences_of(spark, tables_dir, "text_lines")
-    return co.pair_frequencies(co.pair_counts(seqs))
+    return co.pair_frequencies(sequences_of(spark, tables_dir, "text_lines"))
 
 
 def word_stripe_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,4 +332,4 @@ def word_stripe_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_top_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return co.top_neighbors(co.pair_counts(sequences_of(spark, tables_dir, "text_lines")), TOP_K)
+    return co.top_neighbors(sequences_of(spark, tables_dir, "text_lines"), TOP_K)

@@ -25,11 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tallyline.operators.cooccurrence import (fold_stripes, neighbor_occurrences,
-                                              split_sequences)
-from tallyline.operators.logs import key_sums, log_measurements, mean_expr
-from tallyline.operators.text import word_count
-
+from tallyline.operators.cooccurrence import count_stripes, merge_stripes, split_sequences
+from tallyline.operators.logs import key_sums, log_measurements, mean_expr, merge_key_sums
+from tallyline.operators.ordering import number_rows
+from tallyline.operators.text import merge_counts, word_count
+from tallyline.session import remove_own_folder
+
+# Versions that stay of those written by one call: the current one and the one
+# that readers may still be reading.
+KEEP_VERSIONS = 2
 COMMIT_SCHEMA = "committed boolean, version long, attempt string"
 
 
@@ -74,40 +78,47 @@ class VersionedStore:
         marker.coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/commits/version={version}/attempt={attempt}")
 
-    def merge(self, lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
-              combine: Callable[[DataFrame, DataFrame], DataFrame],
-              max_files: int | None = None) -> int:
-        """Merge pending files of ``lines``; return how many files this run merged.
+    def pending_files(self, lines: DataFrame) -> DataFrame:
+        """``file, row_no``: the files of ``lines`` not merged yet, numbered in path order."""
+        files = lines.select("file").distinct()
+        return number_rows(files.join(self.merged_files(self.latest()), "file", "left_anti"), ["file"])
+
+    def merge(self, lines: DataFrame, files: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
+              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Version:
+        """Merge the pending ``files`` of ``lines`` and return the version that holds them.
 
         ``aggregate`` turns the new files' lines into a delta with the table's
-        schema; ``combine(stored, delta)`` returns the new table. With
-        ``max_files`` a run takes at most that many pending files, in path
-        order; the rest wait for later runs.
+        schema; ``combine(stored, delta)`` returns the new table. The scan of
+        ``lines`` is limited to the paths between the first and last new file.
         """
         current = self.latest()
-        attempt = uuid.uuid4().hex
-        done = self.merged_files(current)
-        pending = lines.select("file").distinct().join(done, "file", "left_anti")
-        if max_files is not None:
-            pending = pending.orderBy("file").limit(max_files)
-        batch_path = self._path(attempt, "batch")
-        pending.write.mode("errorifexists").parquet(batch_path)
+        new = Version(0 if current is None else current.number + 1, uuid.uuid4().hex)
+        batch_path = self._path(new.attempt, "batch")
+        files.select("file").write.mode("errorifexists").parquet(batch_path)
         batch = self.spark.read.schema("file string").parquet(batch_path)
-        n_files = batch.count()
-        if n_files == 0:
-            return 0
-        delta = aggregate(lines.join(batch, "file", "left_semi"))
-        combine(self.table(current), delta).write.mode("errorifexists").parquet(self._path(attempt, "table"))
-        done.unionByName(batch).write.mode("errorifexists").parquet(self._path(attempt, "merged"))
-        self.commit(0 if current is None else current.number + 1, attempt)
-        if self.latest() != Version(0 if current is None else current.number + 1, attempt):
+        first, last = batch.agg(F.min("file"), F.max("file")).first()
+        delta = aggregate(lines.where(F.col("file").between(first, last)).join(batch, "file", "left_semi"))
+        combine(self.table(current), delta).write.mode("errorifexists").parquet(self._path(new.attempt, "table"))
+        self.merged_files(current).unionByName(batch).write.mode("errorifexists").parquet(
+            self._path(new.attempt, "merged"))
+        self.commit(new.number, new.attempt)
+        if self.latest() != new:
             raise RuntimeError(f"another writer committed to {self.root} concurrently")
-        return n_files
+        return new
 
     def merge_all(self, lines: DataFrame, aggregate, combine, max_files: int | None = None) -> DataFrame:
-        """Run :meth:`merge` until no file is pending; return the stored table."""
-        while self.merge(lines, aggregate, combine, max_files) > 0:
-            pass
+        """Merge all pending files, at most ``max_files`` at a time, in path order; return the stored table.
+
+        Of the versions that this call writes, the last ``KEEP_VERSIONS`` stay.
+        """
+        pending = self.pending_files(lines)
+        n_files, written = pending.count(), []
+        step = max_files or max(n_files, 1)
+        for done in range(0, n_files, step):
+            files = pending.where(F.col("row_no").between(done + 1, done + step))
+            written.append(self.merge(lines, files, aggregate, combine))
+            if len(written) > KEEP_VERSIONS:
+                remove_own_folder(self.spark, f"{self.root}/versions/{written.pop(0).attempt}")
         return self.table()
 
 
@@ -117,8 +128,7 @@ STRIPE_COUNT_SCHEMA = "item string, stripe map<string,bigint>"
 
 
 def _combine_word_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    return (stored.unionByName(delta).groupBy("word")
-            .agg(F.sum("cnt").cast("bigint").alias("cnt")))
+    return merge_counts(stored.unionByName(delta))
 
 
 def upsert_word_counts(spark: SparkSession, lines: DataFrame, store: str,
@@ -133,9 +143,7 @@ def _host_sums(lines: DataFrame) -> DataFrame:
 
 
 def _combine_host_sums(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    return (stored.unionByName(delta).groupBy("key")
-            .agg(F.sum("n").cast("bigint").alias("n"), F.sum("total").cast("bigint").alias("total"))
-            .withColumn("mean", mean_expr()))
+    return merge_key_sums(stored.unionByName(delta), ("key",)).withColumn("mean", mean_expr())
 
 
 def upsert_host_means(spark: SparkSession, lines: DataFrame, store: str,
@@ -146,15 +154,11 @@ def upsert_host_means(spark: SparkSession, lines: DataFrame, store: str,
 
 
 def _stripe_delta(lines: DataFrame) -> DataFrame:
-    occ = neighbor_occurrences(split_sequences(lines, keep=()), outer=True)
-    counts = occ.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("cnt"))
-    return fold_stripes(counts, keep_empty=True)
+    return count_stripes(split_sequences(lines, keep=()))
 
 
 def _combine_stripes(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    entries = stored.unionByName(delta).select("item", F.explode_outer("stripe").alias("neighbor", "cnt"))
-    summed = entries.groupBy("item", "neighbor").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    return fold_stripes(summed, keep_empty=True)
+    return merge_stripes(stored.unionByName(delta))
 
 
 def upsert_stripe_counts(spark: SparkSession, lines: DataFrame, store: str,

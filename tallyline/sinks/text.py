@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.operators.ordering import sort_by_key
+
 
 def _write_sorted(rendered: DataFrame, order: list[Column | str], path: str) -> None:
-    rendered.orderBy(*order).select("value").write.mode("errorifexists").text(path)
+    sort_by_key(rendered, *order).select("value").write.mode("errorifexists").text(path)
 
 
 def write_key_values(df: DataFrame, path: str, key: str = "key", value: str = "value") -> None:

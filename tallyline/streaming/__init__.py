@@ -1,18 +1,20 @@
 """Structured Streaming jobs over line tables that arrive file by file.
 
-Running totals live in Spark's checkpointed state store; after each
-micro-batch the changed rows are published to an output table, partitioned by
-``batch_id`` and written with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it. Readers take the latest row
-per key (:func:`tallyline.streaming.publish.read_latest`).
+Running totals live in Spark's checkpointed state store. After each micro-batch
+the whole current table is published; readers open only the newest one
+(:mod:`tallyline.streaming.publish`).
 """
 
 from tallyline.streaming.jobs import (line_stream, read_host_means,
+                                      read_hourly_traffic,
                                       read_pair_frequencies, read_quarantine,
-                                      read_word_counts, start_host_mean,
+                                      read_validation_counts, read_word_counts,
+                                      start_host_mean, start_hourly_traffic,
                                       start_log_quarantine,
-                                      start_pair_frequencies, start_word_count)
+                                      start_pair_frequencies,
+                                      start_validation_counts,
+                                      start_word_count)
 
-__all__ = ["line_stream", "read_host_means", "read_pair_frequencies", "read_quarantine",
-           "read_word_counts", "start_host_mean", "start_log_quarantine", "start_pair_frequencies",
-           "start_word_count"]
+__all__ = ["line_stream", "read_host_means", "read_hourly_traffic", "read_pair_frequencies", "read_quarantine",
+           "read_validation_counts", "read_word_counts", "start_host_mean", "start_hourly_traffic",
+           "start_log_quarantine", "start_pair_frequencies", "start_validation_counts", "start_word_count"]

@@ -1,8 +1,9 @@
-"""Streaming word counts, host means, log quarantine and pair frequencies.
+"""Streaming word counts, host means, hourly traffic, log validation and pair frequencies.
 
 Each ``start_*`` function takes a streaming DataFrame of lines (``file,
 offset, line``), an output folder and a checkpoint folder, and returns the
-running ``StreamingQuery``. Starting again with the same checkpoint resumes
+running ``StreamingQuery``. After each batch the whole current table is
+published, so the trigger interval decides how often it is written. Starting again with the same checkpoint resumes
 after the last committed micro-batch: Spark replays an unfinished batch from
 the same offsets and state version, and the publication overwrites that
 batch's output, so no row is lost or counted twice.
@@ -16,14 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.sequences import suffix_neighbors
 from tallyline.operators.cooccurrence import split_sequences
-from tallyline.operators.logs import VALID, with_outcome
+from tallyline.operators.logs import VALID, rejection_summary, with_outcome
+from tallyline.operators.requests import hourly_traffic
 from tallyline.operators.text import words
 from tallyline.sources.lines import LINE_SCHEMA
-from tallyline.streaming.publish import batch_path, publisher, read_batches, read_latest
+from tallyline.streaming.publish import batch_path, publisher, read_batches, read_current
 
-WORD_COUNT_SCHEMA = "word string, cnt bigint"
-HOST_MEAN_SCHEMA = "key string, n bigint, total bigint, mean bigint"
-PAIR_COUNT_SCHEMA = "item string, neighbor string, cnt bigint"
 QUARANTINE_SCHEMA = "file string, offset bigint, line string, reason string"
 MEASUREMENT_SCHEMA = "file string, offset bigint, key string, value int"
 
@@ -36,7 +35,7 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, name: str, mode: str = "update",
+def _start(df: DataFrame, sink, checkpoint: str, name: str, mode: str = "complete",
            trigger: dict | None = None) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -46,18 +45,18 @@ def _start(df: DataFrame, sink, checkpoint: str, name: str, mode: str = "update"
 
 def start_word_count(lines: DataFrame, output: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Running token counts; each batch publishes the words whose counts changed."""
+    """Running token counts; each batch publishes all of them."""
     counts = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     return _start(counts, publisher(output), checkpoint, "word_count", trigger=trigger)
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, WORD_COUNT_SCHEMA, ["word"])
+    return read_current(spark, output)
 
 
 def start_host_mean(lines: DataFrame, output: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Running per-host count and sum of valid values; publishes the changed hosts' means."""
+    """Running per-host count and sum of valid values; each batch publishes all means."""
     valid = with_outcome(lines).where(F.col("outcome") == VALID)
     sums = (valid.groupBy("key")
             .agg(F.count("value").alias("n"), F.sum(F.col("value").cast("bigint")).alias("total")))
@@ -66,7 +65,7 @@ def start_host_mean(lines: DataFrame, output: str, checkpoint: str,
 
 
 def read_host_means(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, HOST_MEAN_SCHEMA, ["key"])
+    return read_current(spark, output)
 
 
 def start_log_quarantine(lines: DataFrame, clean: str, quarantine: str, checkpoint: str,
@@ -115,20 +114,37 @@ def pair_count_updates(seqs: DataFrame) -> DataFrame:
 
 def start_pair_frequencies(lines: DataFrame, output: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Running pair counts and item totals in checkpointed state, published after each batch.
-
-    Each batch publishes every pair whose count changed and every item whose
-    total changed (neighbor null); :func:`read_pair_frequencies` divides the
-    latest count by the latest total.
-    """
+    """Running pair counts and item totals in checkpointed state; each batch publishes ``rel_freq``."""
     updates = pair_count_updates(split_sequences(lines, keep=()))
     state = updates.groupBy("item", "neighbor").agg(F.sum("cnt").alias("cnt"))
-    return _start(state, publisher(output), checkpoint, "pair_frequencies", trigger=trigger)
+    return _start(state, publisher(output, _frequencies), checkpoint, "pair_frequencies", trigger=trigger)
+
+
+def _frequencies(counts: DataFrame) -> DataFrame:
+    pairs = counts.where(F.col("neighbor").isNotNull())
+    totals = counts.where(F.col("neighbor").isNull()).select("item", F.col("cnt").alias("total"))
+    return pairs.join(totals, "item").select("item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq"))
 
 
 def read_pair_frequencies(spark: SparkSession, output: str) -> DataFrame:
-    latest = read_latest(spark, output, PAIR_COUNT_SCHEMA, ["item", "neighbor"])
-    pairs = latest.where(F.col("neighbor").isNotNull())
-    totals = latest.where(F.col("neighbor").isNull()).select("item", F.col("cnt").alias("_total"))
-    return (pairs.join(totals, "item")
-            .select("item", "neighbor", (F.col("cnt") / F.col("_total")).alias("rel_freq")))
+    return read_current(spark, output)
+
+
+def start_validation_counts(lines: DataFrame, output: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Running ``file, outcome, lines``: valid and rejected log lines of every file so far."""
+    return _start(rejection_summary(lines), publisher(output), checkpoint, "validation_counts", trigger=trigger)
+
+
+def read_validation_counts(spark: SparkSession, output: str) -> DataFrame:
+    return read_current(spark, output)
+
+
+def start_hourly_traffic(lines: DataFrame, manifest: DataFrame, output: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Running ``server, hour, requests, mean``; late lines count in their own hour, however late."""
+    return _start(hourly_traffic(lines, manifest), publisher(output), checkpoint, "hourly_traffic", trigger=trigger)
+
+
+def read_hourly_traffic(spark: SparkSession, output: str) -> DataFrame:
+    return read_current(spark, output)

@@ -1,4 +1,13 @@
-"""Idempotent publication of micro-batch results."""
+"""Publication of micro-batch results, safe to repeat.
+
+A job with running totals publishes its whole current table after each batch::
+
+    <root>/tables/batch_id=<n>       the table after batch n
+    <root>/published/batch_id=<n>    written last: the table is complete
+
+Readers take the newest complete table and open no other. A batch that is
+replayed after a failure replaces its own table.
+"""
 
 from __future__ import annotations
 
@@ -7,31 +16,52 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.session import remove_own_folder
+
+# Tables that stay of those published by one run: the current one and the one
+# that readers may still be reading.
+KEEP_TABLES = 2
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def publish(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=<id>``, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def publish(df: DataFrame, root: str, batch_id: int) -> str:
+    """Make ``df`` the current table of ``root``; return the folder it is in."""
+    root = root.rstrip("/")
+    path = batch_path(f"{root}/tables", batch_id)
+    df.write.mode("overwrite").parquet(path)
+    done = df.sparkSession.range(1).select(F.lit(True).alias("complete"))
+    done.write.mode("overwrite").parquet(batch_path(f"{root}/published", batch_id))
+    return path
+
 
+def publisher(root: str, prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that publishes ``prepare(totals)`` and removes older tables of its own."""
+    written: list[str] = []
+
+    def run(totals: DataFrame, batch_id: int) -> None:
+        totals = totals.persist()
+        try:
+            path = publish(prepare(totals), root, batch_id)
+        finally:
+            totals.unpersist()
+        written.append(path)
+        if len(written) > KEEP_TABLES:
+            remove_own_folder(totals.sparkSession, written.pop(0))
 
-def publisher(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that publishes each batch under ``root``."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, root, batch_id)
     return run
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All published batches, with their ``batch_id``."""
-    return spark.read.schema(f"{schema}, batch_id long").parquet(root)
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The table that was published last."""
+    root = root.rstrip("/")
+    newest = (spark.read.schema("complete boolean, batch_id long").parquet(f"{root}/published")
+              .agg(F.max("batch_id")).first()[0])
+    return spark.read.parquet(batch_path(f"{root}/tables", newest))
 
 
-def read_latest(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
-    """The most recently published row of every key."""
-    batches = read_batches(spark, root, schema)
-    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All rows that were routed to ``root``, batch by batch, with their ``batch_id``."""
+    return spark.read.schema(f"{schema}, batch_id long").parquet(root)

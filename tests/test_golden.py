@@ -66,9 +66,9 @@ def test_sample_sequences_pair_counts_and_frequencies(spark):
     for r in counts.collect():
         got.setdefault(r["item"], {})[r["neighbor"]] = r["cnt"]
     assert got == SEQUENCE_COUNTS
-    totals = {r["item"]: r["total"] for r in co.pair_marginals(counts).collect()}
+    totals = {r["item"]: r["total"] for r in co.pair_marginals(seqs).collect()}
     assert totals == {"A10": 23, "A12": 12, "B11": 19, "B12": 15, "C31": 15, "D76": 18}
-    freqs = {(r["item"], r["neighbor"]): r["rel_freq"] for r in co.pair_frequencies(counts).collect()}
+    freqs = {(r["item"], r["neighbor"]): r["rel_freq"] for r in co.pair_frequencies(seqs).collect()}
     assert len(freqs) == 30
     for item, row in SEQUENCE_COUNTS.items():
         for nb, c in row.items():
@@ -97,7 +97,7 @@ def test_window_example(spark):
 def test_symbol_items_are_ordinary(spark, line, expected):
     seqs = co.split_sequences(line_table(spark, [line]))
     freqs = {(r["item"], r["neighbor"]): r["rel_freq"]
-             for r in co.pair_frequencies(co.pair_counts(seqs)).collect()}
+             for r in co.pair_frequencies(seqs).collect()}
     assert freqs == pytest.approx(expected)
 
 
@@ -145,7 +145,7 @@ def test_mean_of_means_depends_on_the_split(spark):
 def test_pair_report_order_and_numbers(spark):
     from tallyline.operators.ordering import number_rows
     seqs = co.split_sequences(line_table(spark, SEQUENCES))
-    report = co.pair_report(co.pair_counts(seqs))
+    report = co.pair_report(seqs)
     numbered = number_rows(report, [F.col("item"), F.col("is_total").desc(), F.col("neighbor")])
     rows = numbered.orderBy("row_no").collect()
     assert [r["row_no"] for r in rows] == list(range(1, 37))
@@ -157,5 +157,5 @@ def test_pair_report_order_and_numbers(spark):
 def test_top_neighbors_ties_break_by_neighbor(spark):
     seqs = co.split_sequences(line_table(spark, ["a c b", "a b c", "a d"]))
     top = [(r["rank"], r["neighbor"], r["cnt"]) for r in
-           co.top_neighbors(co.pair_counts(seqs), 2).where("item = 'a'").orderBy("rank").collect()]
+           co.top_neighbors(seqs, 2).where("item = 'a'").orderBy("rank").collect()]
     assert top == [(1, "b", 2), (2, "c", 2)]

@@ -44,7 +44,7 @@ def test_stripes_sum_to_one_and_agree_with_pairs(spark, sf):
         F.aggregate(F.map_values("stripe"), F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
     exploded = stripes.select("item", F.explode("stripe").alias("neighbor", "rel_freq"))
-    assert rows_of(exploded) == rows_of(co.pair_frequencies(co.pair_counts(seqs)))
+    assert rows_of(exploded) == rows_of(co.pair_frequencies(seqs))
     empty = {r["item"] for r in stripes.where(F.size("stripe") == 0).collect()}
     assert empty == {r["item"] for r in co.isolated_items(seqs).collect()}
 

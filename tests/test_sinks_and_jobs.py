@@ -48,7 +48,7 @@ def test_pairs_and_stripes_round_trip_awkward_items(spark, tmp_out):
     # Items with commas, colons, tabs, brackets and the empty item.
     lines = line_table(spark, ["a, :b (x) \t, a ,", " a b", ":  : x\ty", "a, , b"])
     seqs = co.split_sequences(lines, keep=())
-    freqs = co.pair_frequencies(co.pair_counts(seqs))
+    freqs = co.pair_frequencies(seqs)
     sinks.write_pairs(freqs, tmp_out)
     assert rows_of(sinks.read_pairs(spark, tmp_out)) == rows_of(freqs)
     stripes = co.normalize_stripes(co.count_stripes(seqs))
@@ -60,7 +60,7 @@ def test_stripe_layout(spark, tmp_out):
     seqs = co.split_sequences(line_table(spark, ["a c b", "q q"]), keep=())
     sinks.write_stripes(co.normalize_stripes(co.count_stripes(seqs)), tmp_out)
     assert _written(tmp_out) == [b"a, b : 0.5, c : 0.5", b"b", b"c, b : 1.0", b"q"]
-    sinks.write_pairs(co.pair_frequencies(co.pair_counts(seqs)), tmp_out + "-p")
+    sinks.write_pairs(co.pair_frequencies(seqs), tmp_out + "-p")
     assert _written(tmp_out + "-p") == [b"(a, b)\t0.5", b"(a, c)\t0.5", b"(c, b)\t1.0"]
 
 

@@ -7,7 +7,7 @@ from tallyline import streaming
 from tallyline.operators import cooccurrence as co
 from tallyline.operators import logs, text
 from tallyline.streaming.jobs import read_clean
-from tallyline.streaming.publish import publish, read_latest
+from tallyline.streaming.publish import publish, read_current
 from tests.helpers import line_table, rows_of
 
 TEXT_WAVES = [[("t/a.txt", "the cat  sat"), ("t/a.txt", None), ("t/b.txt", "the dog\tran")],
@@ -63,15 +63,46 @@ def test_stream_quarantine_routes_every_row_once(spark):
 def test_stream_pair_frequencies_equals_batch(spark):
     out, ckpt = _fresh()
     everything = _run_waves(spark, ITEM_WAVES, lambda s: streaming.start_pair_frequencies(s, out, ckpt))
-    expected = co.pair_frequencies(co.pair_counts(co.split_sequences(everything)))
+    expected = co.pair_frequencies(co.split_sequences(everything))
     assert rows_of(streaming.read_pair_frequencies(spark, out)) == rows_of(expected)
 
 
 def test_replayed_batch_replaces_its_output(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="tallyline-pub-"), "out")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint")
-    publish(first, out, 0)
-    publish(spark.createDataFrame([("a", 3)], "word string, cnt bigint"), out, 1)
-    publish(spark.createDataFrame([("a", 3)], "word string, cnt bigint"), out, 1)
-    got = read_latest(spark, out, "word string, cnt bigint", ["word"])
-    assert rows_of(got) == rows_of(spark.createDataFrame([("a", 3), ("b", 2)], "word string, cnt bigint"))
+    publish(spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint"), out, 0)
+    current = spark.createDataFrame([("a", 3), ("b", 2)], "word string, cnt bigint")
+    publish(current, out, 1)
+    publish(current, out, 1)
+    assert rows_of(read_current(spark, out)) == rows_of(current)
+
+
+def test_published_table_holds_frequencies_after_every_batch(spark):
+    out, ckpt = _fresh()
+    seen = []
+    for wave in ITEM_WAVES:
+        seen.append(wave)
+        landing = tempfile.mkdtemp(prefix="tallyline-landing-") if len(seen) == 1 else landing
+        line_table(spark, wave, start=10 * len(seen)).write.mode("append").parquet(landing)
+        streaming.start_pair_frequencies(streaming.line_stream(spark, landing), out, ckpt).awaitTermination()
+        so_far = line_table(spark, [row for w in seen for row in w])
+        table = read_current(spark, out)
+        assert table.columns == ["item", "neighbor", "rel_freq"]
+        assert rows_of(table) == rows_of(co.pair_frequencies(co.split_sequences(so_far)))
+        assert len({os.path.dirname(f) for f in table.inputFiles()}) == 1
+
+
+def test_validation_counts_and_hourly_traffic(spark):
+    waves = [[("w1/access_log.1", 'h - - [07/Mar/2026:16:05:49 -0800] "GET /" 200 10'), ("w1/access_log.1", "x")],
+             [("w1/access_log.2", 'h - - [07/Mar/2026:16:59:59 -0800] "GET /" 200 13'),
+              ("w1/access_log.2", 'h - - [07/Mar/2026:17:00:00 -0800] "GET /" 200 -'),
+              ("unlisted", 'h - - [07/Mar/2026:17:00:00 -0800] "GET /" 200 5')]]
+    manifest = spark.createDataFrame([("w1/access_log.1", "web-01"), ("w1/access_log.2", "web-01")],
+                                     "file string, origin string")
+    out, ckpt = _fresh()
+    _run_waves(spark, waves, lambda s: streaming.start_hourly_traffic(s, manifest, out, ckpt))
+    rows = {(r["server"], str(r["hour"])): (r["requests"], r["mean"])
+            for r in streaming.read_hourly_traffic(spark, out).collect()}
+    assert rows == {("web-01", "2026-03-07 16:00:00"): (2, 11), ("web-01", "2026-03-07 17:00:00"): (1, None)}
+    out, ckpt = _fresh()
+    everything = _run_waves(spark, LOG_WAVES, lambda s: streaming.start_validation_counts(s, out, ckpt))
+    assert rows_of(streaming.read_validation_counts(spark, out)) == rows_of(logs.rejection_summary(everything))
