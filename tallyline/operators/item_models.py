@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.cooccurrence import pair_frequencies, top_neighbors
-from tallyline.session import ensure_checkpoint_dir
+from tallyline.session import fresh_path
+
+# Steps of the walk between two written tables.
+STEPS_PER_ROUND = 8
 
 
 def next_item_hits(training: DataFrame, test: DataFrame, by: str, k: int = 10) -> DataFrame:
@@ -42,26 +45,30 @@ def frequent_item_sets(seqs: DataFrame, percent: int = 1) -> DataFrame:
                     (F.col("freq") / total).alias("share")))
 
 
-def walk_scores(seqs: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def walk_scores(seqs: DataFrame, damping: float = 0.85, tolerance: float = 5e-6) -> DataFrame:
     """``item, score``: how often an endless random walk along the neighbor frequencies visits each item.
 
     With probability ``1 - damping``, and from items without neighbors, the walk
-    jumps to any item. Each step is one join and one aggregate over the
-    frequencies; steps end when no score changes by more than ``tolerance`` of
-    itself. Scores sum to 1.
+    jumps to any item. Jumps reach all items alike, so every item starts with a
+    weight of one and adds what the others pass on; the weights, scaled to a sum
+    of 1, are the scores. Rounds of steps end when none changes any weight by
+    more than ``tolerance`` of itself.
     """
-    ensure_checkpoint_dir(seqs.sparkSession)
-    shares = pair_frequencies(seqs).checkpoint()
-    items = seqs.select(F.explode("items").alias("item")).distinct().checkpoint()
-    n = items.count()
-    scores, change = items.withColumn("score", F.lit(1.0 / max(n, 1))), float(n > 0)
+    spark = seqs.sparkSession
+    shares_path, items_path = fresh_path(spark, "walk-shares"), fresh_path(spark, "walk-items")
+    pair_frequencies(seqs).write.parquet(shares_path)
+    seqs.select(F.explode("items").alias("item")).distinct().withColumn("weight", F.lit(1.0)).write.parquet(items_path)
+    shares, items = spark.read.parquet(shares_path), spark.read.parquet(items_path)
+    weights, change = items, 1.0
     while change > tolerance:
-        received = (shares.join(scores, "item").groupBy(F.col("neighbor").alias("item"))
-                    .agg(F.sum(F.col("score") * F.col("rel_freq")).alias("received")))
-        step = scores.join(received, "item", "left").fillna(0.0, ["received"]).checkpoint()
-        # What no neighbor received is the score of the items without neighbors.
-        jumps = 1 - damping * step.agg(F.sum("received")).first()[0]
-        score = F.lit(jumps / n) + damping * F.col("received")
-        change = step.agg(F.max(F.abs(score / F.col("score") - 1))).first()[0]
-        scores = step.select("item", score.alias("score"))
-    return scores
+        for _ in range(STEPS_PER_ROUND):
+            before = weights
+            passed = shares.join(before, "item").select(
+                F.col("neighbor").alias("item"), (damping * F.col("weight") * F.col("rel_freq")).alias("weight"))
+            weights = items.unionByName(passed).groupBy("item").agg(F.sum("weight").alias("weight"))
+        path = fresh_path(spark, "walk-weights")
+        weights.join(before.withColumnRenamed("weight", "before"), "item").write.parquet(path)
+        both = spark.read.parquet(path)
+        change = both.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0] or 0.0
+        weights = both.select("item", "weight")
+    return weights.select("item", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("score"))

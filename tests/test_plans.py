@@ -4,9 +4,11 @@ import os
 
 import pytest
 
-from tallyline.plans import tables
+from tallyline.operators import cooccurrence as co
+from tallyline.operators import logs, text
+from tallyline.plans import tables, upsert
 
-PLAIN = ["word_count_job", "host_mean_bytes_job", "pair_counts", "pair_marginals", "merge_stripes",
+PLAIN = ["pair_counts", "pair_marginals", "merge_stripes",
          "top_neighbors", "isolated_items", "collection_word_counts", "server_host_means",
          "store_pair_frequencies", "log_measurements", "rejected_log_lines", "mean_split_dependence",
          "word_pair_frequencies", "approx_neighbor_counts", "neighbor_pairs", "occurrence_stripes"]
@@ -35,3 +37,30 @@ def test_scans_read_only_needed_columns(spark, sf):
     plan = _plan(tables.word_count_as_of(spark, sf))
     assert "ReadSchema: struct<file:string,arrived_at:timestamp_ntz>" in plan
     assert "PushedFilters: [IsNotNull(arrived_at)" in plan
+
+
+def test_jobs_aggregate_before_they_shuffle(spark, sf):
+    for df in (text.word_count(tables.lines_of(spark, sf, "text_lines")),
+               logs.mean_by_key(logs.log_measurements(tables.lines_of(spark, sf, "access_lines"), keep=()))):
+        plan = _plan(df)
+        assert plan.count("HashAggregate") == 2 and plan.count("Exchange") == 1
+        assert "Python" not in plan and "split(" not in plan
+
+
+def test_totals_build_no_pairs_and_frequencies_need_no_window(spark, sf):
+    assert _plan(tables.pair_marginals(spark, sf)).count("Generate explode") == 1
+    assert "Window" not in _plan(co.pair_frequencies(tables.sequences_of(spark, sf)))
+
+
+def test_upserts_pick_files_in_parallel_and_prune_the_scan(spark, sf, tmp_path):
+    plans = []
+    lines = tables.lines_of(spark, sf, "text_lines")
+
+    def aggregate(new):
+        plans.append(_plan(new))
+        return text.word_count(new)
+
+    store = upsert.VersionedStore(spark, str(tmp_path / "store"), upsert.WORD_COUNT_SCHEMA)
+    assert "TakeOrderedAndProject" not in _plan(store.pending_files(lines))
+    store.merge_all(lines, aggregate, lambda stored, delta: text.merge_counts(stored.unionByName(delta)))
+    assert "GreaterThanOrEqual(file," in plans[0] and "LessThanOrEqual(file," in plans[0]
