@@ -14,9 +14,14 @@ dealt out by content:
 * An anchor met once has no match. A run whose whole text is met again has
   matches for all of its suffixes.
 * Only where runs with equal anchors differ, as at the edges of copied
-  passages, are single suffixes compared, one run for each distinct text. Each
+  passages, are their starts compared, one run for each distinct text. Each
   prefix holds all of a fixed stretch before its anchor or all of one after it,
-  so suffixes whose stretch no other run shares are left out.
+  so starts whose stretch no other run shares are left out.
+* The starts left are taken in blocks of ``BLOCK_STARTS`` at equal distances
+  from the anchor. All prefixes of a block hold its core; what else they hold
+  lies in the few bytes on both sides of it. Blocks of equal core and sides
+  match as a whole, blocks of a core met once not at all, and only the others
+  are ordered start by start.
 
 Prefixes are ordered by a hash of their bytes instead of the bytes. That keeps
 equal ones together, which is all that is asked of the order.
@@ -24,7 +29,6 @@ equal ones together, which is all that is asked of the order.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -35,7 +39,8 @@ from tallyline.session import fresh_path
 
 LENGTH = 400
 ANCHOR_BYTES = 64
-BLOCK = 1 << 18
+HASHED_STARTS = 1 << 18
+BLOCK_STARTS = 16
 
 _rng = np.random.default_rng(20)
 _BYTES = _rng.integers(0, 1 << 64, 256, np.uint64)
@@ -45,6 +50,12 @@ RUNS = "array<struct<anchor: bigint, whole: bigint, before: bigint, after: bigin
 _RUN_FIELDS = [*(pa.field(c, pa.int64()) for c in ("anchor", "whole", "before", "after")),
                *(pa.field(c, pa.int32()) for c in ("start", "last", "turn"))]
 
+BLOCKS = ("array<struct<slot: int, core: bigint, left: binary, right: binary, single: boolean, edge: int, "
+          "start: int, last: int>>")
+_BLOCK_FIELDS = [pa.field("slot", pa.int32()), pa.field("core", pa.int64()), pa.field("left", pa.binary()),
+                 pa.field("right", pa.binary()), pa.field("single", pa.bool_()),
+                 *(pa.field(c, pa.int32()) for c in ("edge", "start", "last"))]
+
 
 def _rolling(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length``-byte string of ``data``, by joining those of doubled lengths."""
@@ -84,19 +95,21 @@ def runs_of(text: bytes, length: int = LENGTH) -> list[np.ndarray]:
     data, anchors, firsts, places = np.frombuffer(text, np.uint8), [], [], []
     width = length - ANCHOR_BYTES + 1
     starts = len(data) - length + 1
-    for at in range(0, starts, BLOCK):
-        hashes = _rolling(data[at:at + BLOCK + length - 1], ANCHOR_BYTES)
+    for at in range(0, starts, HASHED_STARTS):
+        hashes = _rolling(data[at:at + HASHED_STARTS + length - 1], ANCHOR_BYTES)
         # The place in the lower bits makes the first of equal hashes the smallest.
-        packed = (hashes & ~np.uint64(2 * BLOCK - 1)) | np.arange(len(hashes), dtype=np.uint64)
+        packed = (hashes & ~np.uint64(2 * HASHED_STARTS - 1)) | np.arange(len(hashes), dtype=np.uint64)
         least = _sliding_minimum(packed, width)
         change = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        place = (least[change] & np.uint64(2 * BLOCK - 1)).astype(np.int64)
+        place = (least[change] & np.uint64(2 * HASHED_STARTS - 1)).astype(np.int64)
         anchors.append(hashes[place].view(np.int64))
         places.append(place + at)
         firsts.append(change + at)
     if not anchors:
         return [np.empty(0, f.type.to_pandas_dtype()) for f in _RUN_FIELDS]
-    first, place = np.concatenate(firsts), np.concatenate(places)
+    first, place, anchor = np.concatenate(firsts), np.concatenate(places), np.concatenate(anchors)
+    new = np.append(True, place[1:] != place[:-1])
+    first, place, anchor = first[new], place[new], anchor[new]
     last, turn, end = np.append(first[1:], starts) - 1, place - (length - ANCHOR_BYTES) // 2, place + ANCHOR_BYTES
 
     def hashed(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -104,7 +117,7 @@ def runs_of(text: bytes, length: int = LENGTH) -> list[np.ndarray]:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(first)).view(np.int64)
 
     view = memoryview(text)
-    return [np.concatenate(anchors), hashed(first, last + length), hashed(np.maximum(turn, 0), place),
+    return [anchor, hashed(first, last + length), hashed(np.maximum(turn, 0), place),
             hashed(end, turn + length), *(c.astype(np.int32) for c in (first, last, turn))]
 
 
@@ -120,27 +133,34 @@ def _runs_column(length: int):
     return runs
 
 
-def _suffixes_column(length: int):
-    """The hash of each suffix's prefix in given runs of a text, with the suffix's start."""
-    @F.arrow_udf("array<struct<anchor: bigint, single: boolean, start: int, prefix: bigint>>")
-    def suffixes(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        kind = pa.struct([("anchor", pa.int64()), ("single", pa.bool_()), ("start", pa.int32()), ("prefix", pa.int64())])
-        columns, ends = [[], [], [], []], [0]
-        for text, rows in zip(texts, runs):
-            data, total = np.frombuffer(text.as_py(), np.uint8), 0
-            for r in rows.as_py():
-                prefix = _rolling(data[r["start"]:r["last"] + length], length)
-                for column, values in zip(columns, (np.full(len(prefix), r["anchor"]), np.full(len(prefix), r["single"]),
-                                                    np.arange(r["start"], r["last"] + 1, dtype=np.int32),
-                                                    prefix.view(np.int64))):
-                    column.append(values)
-                total += len(prefix)
-            ends.append(ends[-1] + total)
-        arrays = [pa.array(np.concatenate([np.empty(0, t.to_pandas_dtype()), *c]), t)
-                  for c, t in zip(columns, (f.type for f in kind))]
-        return pa.ListArray.from_arrays(np.array(ends, np.int32), pa.StructArray.from_arrays(arrays, fields=list(kind)))
-
-    return suffixes
+def blocks_of(text: bytes, runs: list[dict], length: int = LENGTH) -> list[tuple]:
+    """Blocks of the starts in given runs of a text, as tuples in the order of ``BLOCKS``.
+
+    ``edge`` is the last start that the block may have, ``start`` and ``last``
+    are the first and last that it has in its run.
+    """
+    view, blocks = memoryview(text), []
+    for run in runs:
+        place = run["turn"] + (length - ANCHOR_BYTES) // 2
+        for slot in range((place - run["last"]) // BLOCK_STARTS, (place - run["start"]) // BLOCK_STARTS + 1):
+            edge = place - slot * BLOCK_STARTS
+            first = edge - BLOCK_STARTS + 1
+            core = xxhash.xxh3_64_intdigest(view[edge:first + length])
+            blocks.append((slot, core - (1 << 64) if core >> 63 else core, text[max(first, 0):edge],
+                           text[first + length:edge + length], run["single"], edge, max(first, run["start"]),
+                           min(edge, run["last"])))
+    return blocks
+
+
+def _blocks_column(length: int):
+    @F.arrow_udf(BLOCKS)
+    def blocks(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        found = [blocks_of(t.as_py(), r.as_py(), length) for t, r in zip(texts, runs)]
+        columns = list(zip(*(b for f in found for b in f))) or [()] * len(_BLOCK_FIELDS)
+        rows = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _BLOCK_FIELDS)], fields=_BLOCK_FIELDS)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), rows)
+
+    return blocks
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -168,15 +188,32 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
               .select("doc_id", "mark", "start", (F.col("last") + length).alias("end")))
     compared = (_comparable(texts.where("mixed").select("first.*", "anchor", (F.col("n") == 1).alias("single")))
                 .groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"))
-                .agg(F.collect_list(F.struct("anchor", "single", "start", "last")).alias("runs")))
+                .agg(F.collect_list(F.struct("single", "start", "last", "turn")).alias("runs")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("mark") == F.col("_mark"))
-    suffixes = _stored(marked.join(compared, same)
-                       .select("doc_id", "mark", F.explode(_suffixes_column(length)(F.col("text"), F.col("runs"))).alias("s"))
-                       .select("doc_id", "mark", "s.*"), "suffixes")
-    matched = suffixes.groupBy("anchor", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    edges = (suffixes.where("single").join(matched, ["anchor", "prefix"], "left_semi")
-             .select("doc_id", "mark", "start", (F.col("start") + length).alias("end")))
-    return copied.unionByName(edges)
+    blocks = _stored(marked.join(compared, same)
+                     .select("doc_id", "mark", F.explode(_blocks_column(length)(F.col("text"), F.col("runs"))).alias("b"))
+                     .select("doc_id", "mark", "b.*", F.xxhash64("b.left", "b.right").alias("sides")), "text-blocks")
+    return copied.unionByName(_matched_starts(blocks, length))
+
+
+def _matched_starts(blocks: DataFrame, length: int) -> DataFrame:
+    """The stretches of single runs in ``blocks`` whose starts have a match, by whole blocks or one by one."""
+    texts = _stored(blocks.groupBy("slot", "core", "sides").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
+        "doc_id", "mark", "single", "edge", "start", "last", "left", "right")).alias("first")), "block-texts")
+    whole = (blocks.where("single").join(texts.where("n > 1").select("slot", "core", "sides"), ["slot", "core", "sides"], "left_semi")
+             .select("doc_id", "mark", "start", (F.col("last") + length).alias("end")))
+    mixed = texts.groupBy("slot", "core").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    # A prefix takes its last bytes of the left side and its first of the right, BLOCK_STARTS - 1 in all.
+    taken = F.sequence(BLOCK_STARTS - 1 - F.length("right"), F.length("left"))
+    starts = _stored(texts.join(mixed, ["slot", "core"], "left_semi").select("slot", "core", "n", "first.*")
+                     .select("*", F.explode(taken).alias("taken"))
+                     .select("doc_id", "mark", "core", (F.col("edge") - F.col("taken")).alias("at"), F.xxhash64(
+                         "slot", "taken", F.expr("substring(left, length(left) - taken + 1, taken)"),
+                         F.expr(f"substring(right, 1, {BLOCK_STARTS - 1} - taken)")).alias("prefix"),
+                         F.expr("single and n = 1 and edge - taken between start and last").alias("asked")), "block-starts")
+    matched = starts.groupBy("core", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (whole.unionByName(starts.where("asked").join(matched, ["core", "prefix"], "left_semi")
+                              .select("doc_id", "mark", F.col("at").alias("start"), (F.col("at") + length).alias("end"))))
 
 
 def _comparable(runs: DataFrame) -> DataFrame:
