@@ -19,9 +19,13 @@ from tallyline.session import fresh_path
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognizable language: null texts and texts without a letter.
 
-    The network learns from the language column of ``docs``.
+    The network learns from the language column of ``docs``, where ``und`` names
+    no language. Without any label there is no network; the same texts stay.
     """
-    found = language_id.predict_language(F.col("text"), language_id.train(docs))
+    network = language_id.train(docs.where(F.col("lang") != language_id.UNKNOWN))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_language(F.col("text"), network)
     return docs.where(found["lang"] != language_id.UNKNOWN)
 
 

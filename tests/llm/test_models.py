@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyline.llm import language_id, text_outliers, toxicity, url_rules
 
 
@@ -30,6 +31,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.with_language(docs, None).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_stay_without_language_labels(spark, label):
+    data = [(1, "the cat", label), (2, "\u0436", label), (3, None, label), (4, "", label), (5, "12 !?", label)]
+    docs = spark.createDataFrame(data, "doc_id bigint, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_toxic_words_are_learned(spark):
     rng, data = random.Random(2), []
     for i in range(300):
