@@ -1,10 +1,12 @@
 """URL filtering by listed rules, and by rules mined from labelled URLs.
 
 A listed rule names a host, with all its subdomains, and the start of a path;
-the longest fitting rule decides. Where none fits, mined rules do: FP-growth
-finds combinations of URL tokens that nearly always come with unwanted pages,
-and each rule is indexed by its rarest token, so a URL meets only the rules
-that hold one of its tokens.
+the longest fitting rule decides. Where none fits, mined rules do: URL tokens
+that nearly always come with unwanted pages, and combinations of the other
+tokens that do. FP-growth finds the combinations among unwanted pages alone, so
+a host needs equally many of them in a small and a large table; all labelled
+pages then tell how sure each is. A rule is indexed by its rarest token, so a
+URL meets only the rules that hold one of its tokens.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MIN_SUPPORT = 0.002
+from tallyline.session import fresh_path
+
 MIN_COUNT = 20
 MIN_CONFIDENCE = 0.95
 UNWANTED = "unwanted"
@@ -57,32 +60,65 @@ def listed_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.listed")
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_count: int = MIN_COUNT,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_count: int = MIN_COUNT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``tokens, indexed``: token sets that mean an unwanted page, and the rarest token of each.
 
     ``labelled`` has ``host, path, unwanted`` (boolean; null rows are left
-    out). A rule must hold on at least ``min_support`` of the rows and on
-    ``min_count`` rows, and be right on ``min_confidence`` of the rows with its
-    tokens.
+    out). A rule must hold on at least ``min_count`` unwanted rows, however
+    many rows there are, and be right on ``min_confidence`` of the rows with
+    its tokens. Sets that block nothing more than a smaller rule are left out.
+    """
+    pages = _stored(labelled.where("unwanted is not null").select(
+        F.monotonically_increasing_id().alias("page"), "unwanted", url_tokens(F.col("host"), F.col("path")).alias("held")),
+        "labelled-urls")
+    tokens = pages.select("page", "unwanted", F.explode("held").alias("token"))
+    counts = _stored(tokens.groupBy("token").agg(F.count_if("unwanted").alias("freq"), F.count(F.lit(1)).alias("n"))
+                     .where(F.col("freq") >= min_count).withColumn("sure", F.col("freq") >= min_confidence * F.col("n")),
+                     "url-tokens")
+    baskets = (tokens.where("unwanted").join(_combinable(counts.where("not sure")), "token")
+               .groupBy("page").agg(F.collect_list("token").alias("items")))
+    # Half a row less, so that rounding never asks for one more.
+    support = min(1.0, (min_count - 0.5) / max(1, baskets.count()))
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    sets = (found.where((F.size("items") > 1) & (F.col("freq") >= min_count))
+            .select(F.array_sort("items").alias("tokens"), F.col("freq").alias("right")))
+    indexed = _stored(sets.select("*", F.explode("tokens").alias("token")).join(counts, "token")
+                      .groupBy("tokens", "right").agg(F.min_by("token", F.struct("n", "token")).alias("indexed")), "url-token-sets")
+    wrong = _held_rules(pages.where("not unwanted"), indexed).groupBy("tokens").agg(F.count(F.lit(1)).alias("wrong"))
+    sure = (indexed.join(wrong, "tokens", "left")
+            .where(F.col("right") >= min_confidence * (F.col("right") + F.coalesce("wrong", F.lit(0)))))
+    return (counts.where("sure").select(F.array("token").alias("tokens"), F.col("token").alias("indexed"))
+            .union(sure.select("tokens", "indexed")))
+
+
+def _combinable(counts: DataFrame) -> DataFrame:
+    """The tokens of ``counts`` without domains that stand on the same pages as their first label.
+
+    A domain never comes without that label, so a set with the label instead
+    is as sure and fits all that the set with the domain fits.
     """
-    tokens = url_tokens(F.col("host"), F.col("path"))
-    baskets = labelled.where("unwanted is not null").select(
-        F.when(F.col("unwanted"), F.array_append(tokens, UNWANTED)).otherwise(tokens).alias("items"))
-    support = min(1.0, max(min_support, min_count / max(1, baskets.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED)))
-             .select(F.array_sort("antecedent").alias("tokens")))
-    return (rules.select("tokens", F.explode("tokens").alias("token")).join(single, "token")
-            .groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("indexed")))
+    labels = counts.select(F.col("token").alias("label"), F.col("n").alias("label_n"))
+    first = F.when(F.startswith("token", F.lit("domain:")), F.regexp_replace("token", r"(?s)^domain:([^.]*).*$", "label:$1"))
+    return (counts.withColumn("label", first).join(labels, "label", "left")
+            .where("label_n is null or label_n > n").select("token"))
+
+
+def _held_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``urls`` (with their tokens in ``held``) beside each of the ``rules`` whose tokens they all hold."""
+    met = urls.withColumn("indexed", F.explode("held")).join(rules, "indexed")
+    return met.where(F.size(F.array_except("tokens", "held")) == 0)
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def unwanted_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct ``host, path`` of ``urls`` that hold all tokens of a mined rule."""
     tokens = urls.select("host", "path", url_tokens(F.col("host"), F.col("path")).alias("held"))
-    met = tokens.withColumn("indexed", F.explode("held")).join(rules, "indexed")
-    return met.where(F.size(F.array_except("tokens", "held")) == 0).select("host", "path").distinct()
+    return _held_rules(tokens, rules).select("host", "path").distinct()
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, labelled: DataFrame) -> DataFrame:

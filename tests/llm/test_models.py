@@ -91,3 +91,17 @@ def test_listed_rules_come_before_mined_ones(spark):
         (3, "org/", "allow"), (4, "example.org/es/", "block"), (5, "org/", "allow"), (8, "com/de/", "block")]
     assert sorted((r["page_id"], r["verdict"]) for r in found.collect() if not r["rule"]) == [
         (1, "block"), (2, "allow"), (6, "allow"), (7, "allow"), (7, "allow")]
+
+
+def test_a_bad_host_is_found_among_many_pages(spark):
+    page = F.col("id").cast("string")
+    many = spark.range(30_000).select(F.concat(F.lit("h"), page, F.lit(".net")).alias("host"),
+                                      F.concat(F.lit("/p/"), page).alias("path"), F.lit(False).alias("unwanted"))
+    # 20 pages of one host; 20 that only host and folder together tell apart; 19, one too few.
+    few = [("bad.org", f"/{i}", True) for i in range(20)] + [("few.org", f"/{i}", True) for i in range(19)]
+    few += [("mixed.org", f"/ads/{i}", True) for i in range(20)] + [("mixed.org", f"/news/{i}", False) for i in range(20)]
+    few += [("fine.org", f"/ads/{i}", False) for i in range(20)]
+    rules = url_rules.mine_rules(many.union(spark.createDataFrame(few, many.schema)))
+    urls = [("bad.org", "/new"), ("few.org", "/new"), ("mixed.org", "/ads/new"), ("mixed.org", "/news/new"), ("fine.org", "/ads/new")]
+    found = url_rules.unwanted_urls(spark.createDataFrame(urls, "host string, path string"), rules)
+    assert sorted(map(tuple, found.collect())) == [("bad.org", "/new"), ("mixed.org", "/ads/new")]
