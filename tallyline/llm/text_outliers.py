@@ -104,7 +104,8 @@ def _distances(rows: DataFrame, estimate: DataFrame) -> DataFrame:
 def robust_distances(rows: DataFrame) -> DataFrame:
     """Squared distances of ``rows`` (``bin`` and the transformed statistics) by group.
 
-    They are scaled so that each group's median is that of normal data.
+    They are scaled so that each group's median is that of normal data. A group
+    may hold most rows, so the groups' few numbers are sent to the rows.
     """
     spark = rows.sparkSession
     estimate = _estimate(rows)
@@ -113,12 +114,12 @@ def robust_distances(rows: DataFrame) -> DataFrame:
         estimate.write.parquet(path)
         near = _distances(rows, spark.read.parquet(path))
         limits = near.groupBy("bin").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit"))
-        estimate = _estimate(near.join(limits, "bin").where("distance <= limit"))
+        estimate = _estimate(near.join(F.broadcast(limits), "bin").where("distance <= limit"))
     path = fresh_path(spark, "estimates")
     estimate.write.parquet(path)
     last = _distances(rows, spark.read.parquet(path))
     scale = last.groupBy("bin").agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_CHI_SQUARE).alias("scale"))
-    return last.join(scale, "bin").withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0))).drop("scale")
+    return last.join(F.broadcast(scale), "bin").withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0))).drop("scale")
 
 
 def judge_texts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -128,7 +129,8 @@ def judge_texts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     of its words in repeated windows; null and empty texts fail. The others are
     measured against their language and source (nulls are a group of their
     own), groups of fewer than 100 against all such groups of their language.
-    Where those are fewer than 100 too, all are kept and have no distance.
+    Where those are fewer than 100 too, they are measured against their whole
+    language, and against all documents if that has fewer than 100 as well.
     Repeated rows are judged alike, each as a row of its own.
     """
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "text-statistics")
@@ -139,23 +141,48 @@ def judge_texts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     table = spark.read.parquet(path)
     sound = (table.where("not base_failed")
              .select("row", "lang", "source", *[F.expr(e).alias(c) for c, (e, _) in VECTOR.items()]))
-    return table.join(_sized_groups(sound), "row", "left").select(
+    return table.join(_group_distances(sound), "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"), "distance")
 
 
-def _sized_groups(sound: DataFrame) -> DataFrame:
-    """``row, distance`` of the rows in groups that are large enough."""
-    spark = sound.sparkSession
+def _group_distances(sound: DataFrame) -> DataFrame:
+    """``row, distance`` of every row, measured against the nearest group that is large enough.
+
+    Larger groups also hold the rows that have a group of their own. Languages
+    differ in the length of their words, so among all documents a text's word
+    length counts from the median of its language.
+    """
+    spark, small = sound.sparkSession, F.col("n") < MIN_GROUP
     sizes = sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    bins = (sizes.withColumn("own", F.col("n") >= MIN_GROUP)
-            .withColumn("bin", F.xxhash64("lang", "own", F.when(F.col("own"), F.col("source")))))
-    large = bins.groupBy("bin").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_GROUP)
+    rest = sizes.groupBy("lang").agg(F.sum(F.when(small, F.col("n")).otherwise(0)).alias("rest"))
+    languages = sound.groupBy(F.col("lang").alias("_lang")).agg(
+        F.count(F.lit(1)).alias("total"), F.percentile_approx("word_length", 0.5, 1000).alias("median"))
+    against = (F.when((F.col("rest") == 0) | (F.col("rest") >= MIN_GROUP), "rest")
+               .when(F.col("total") >= MIN_GROUP, "language").otherwise("all"))
+    path = fresh_path(spark, "languages")
+    (rest.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
+     .select("_lang", "median", against.alias("against")).write.parquet(path))
+    languages = spark.read.parquet(path)
+    rare = F.lit(not languages.where("against = 'all'").isEmpty())
+
+    def group(kind: str, holds: Column, judges: Column, *key: Column) -> Column:
+        return F.when(holds, F.struct(F.xxhash64(F.lit(kind), *key).alias("bin"), judges.alias("judged"),
+                                      (F.col("median") if kind == "all" else F.lit(0.0)).alias("origin")))
+
+    lang, kind = F.col("lang"), F.col("against")
+    groups = F.array_compact(F.array(
+        group("own", ~small, F.lit(True), lang, F.lit("/"), F.col("source")),
+        group("rest", small & (kind == "rest"), F.lit(True), lang),
+        group("language", kind == "language", small, lang),
+        group("all", rare, kind == "all")))
     path = fresh_path(spark, "groups")
-    bins.join(large, "bin").select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "bin").write.parquet(path)
-    found = spark.read.parquet(path)
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return robust_distances(sound.join(found, same).select("row", "bin", *VECTOR)).select("row", "distance")
+    (sizes.join(languages, lang.eqNullSafe(F.col("_lang"))).select("_lang", F.col("source").alias("_source"), F.explode(groups).alias("g"))
+     .select("_lang", "_source", "g.*").write.parquet(path))
+    same = lang.eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    rows = (sound.join(spark.read.parquet(path), same).withColumn("word_length", F.col("word_length") - F.col("origin"))
+            .select("row", "bin", "judged", *VECTOR))
+    return robust_distances(rows).where("judged").select("row", "distance")
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,10 +68,22 @@ def test_outliers_of_a_group_are_rejected(spark):
     found = {r["doc_id"]: r for r in text_outliers.judge_texts(spark.createDataFrame(data + ODD, SCHEMA)).collect()}
     assert sum(found[i]["kept"] for i in range(300)) >= 298
     assert not found[500]["kept"] and not found[500]["base_failed"]
-    assert found[501]["kept"] and found[501]["distance"] is None
+    assert found[501]["kept"] and found[501]["distance"] is not None
     assert all(found[i]["base_failed"] and not found[i]["kept"] for i in (1000, 1001, 1002, None))
 
 
+def test_small_groups_are_measured_too(spark):
+    rng = random.Random(4)
+    data = [(i, _text(rng, ["ka", "to", "mi", "ru"], rng.randrange(60, 200)), "aa", "s", 0) for i in range(200)]
+    # A small source of a common language, and a rare language with long words; texts full of # are made up as bad ones.
+    data += [(i, _text(rng, ["ka", "to", "mi", "ru"], 90), "aa", "t", 0) for i in range(300, 305)]
+    data += [(i, _text(rng, ["schlacht", "streng", "zwerch"], 90), "bb", "s", 0) for i in range(400, 405)]
+    data += [(i, data[at][1].replace(" ", "### "), *data[at][2:]) for i, at in ((500, 200), (501, 205))]
+    found = {r["doc_id"]: r for r in text_outliers.judge_texts(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert all(found[i]["kept"] and found[i]["distance"] is not None for i in [*range(300, 305), *range(400, 405)])
+    assert not found[500]["kept"] and not found[501]["kept"]
+
+
 @pytest.mark.parametrize("url, host, path", [
     ("http://A.Example.org/x/Y?q#f", "a.example.org", "/x/Y"), ("https://b.net", "b.net", ""), ("b.net/x", "", ""),
     ("x://h?a://b/c", "h", ""), (None, "", ""), ("", "", ""), ("://h/p#q?r", "h", "/p")])
