@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.sequences import (next_occurrence_window, run_counts,
                                            run_starts, split_items,
                                            suffix_neighbors)
+from tallyline.session import stored
 
 
 def split_sequences(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
@@ -99,10 +100,11 @@ def pair_marginals(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def pair_frequencies(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``by..., item, neighbor, rel_freq``: each pair count divided by its item's total.
 
-    The totals are one row per item. The join is left to the planner, which
-    broadcasts them when they are small and splits a hot item otherwise.
+    The totals, one row per item, are summed and written first. Their size is
+    then known: the planner broadcasts them when they are small and splits a hot
+    item over several tasks otherwise.
     """
-    return (pair_counts(seqs, by).join(pair_marginals(seqs, by), [*by, "item"])
+    return (pair_counts(seqs, by).join(stored(pair_marginals(seqs, by), "item-totals"), [*by, "item"])
             .select(*by, "item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq")))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import word_tokens
+from tallyline.session import stored
 
 
 def tokenize(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
@@ -57,7 +58,7 @@ def file_keywords(lines: DataFrame, k: int = 10, file: str = "file", line: str =
     ``N`` files with a word hold this one. Ties rank by word in byte order.
     """
     counts = shard_word_counts(lines, file, line)
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    spread = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word-files")
     n_files = counts.agg(F.countDistinct(file)).scalar()
     weight = F.round(F.col("cnt") * F.log(n_files / F.col("files")), 6)
     order = Window.partitionBy(file).orderBy(F.desc("weight"), F.asc("word"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Keeps streaming state on the executors' disks instead of in their memory.
@@ -69,6 +69,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the scratch root and read again.
+
+    That cuts the lineage, and it lets a later join with the rows split a hot
+    key: the planner splits one only where both sides are shuffled for the join,
+    which a side that was just aggregated by the join key is not.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job itself wrote in this run."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

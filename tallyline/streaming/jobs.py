@@ -2,11 +2,12 @@
 
 Each ``start_*`` function takes a streaming DataFrame of lines (``file,
 offset, line``), an output folder and a checkpoint folder, and returns the
-running ``StreamingQuery``. After each batch the whole current table is
-published, so the trigger interval decides how often it is written. Starting again with the same checkpoint resumes
-after the last committed micro-batch: Spark replays an unfinished batch from
-the same offsets and state version, and the publication overwrites that
-batch's output, so no row is lost or counted twice.
+running ``StreamingQuery``. After each batch the totals that it changed are
+published; the matching ``read_*`` function gives the whole current table.
+Starting again with the same checkpoint resumes after the last committed
+micro-batch: Spark replays an unfinished batch from the same offsets and state
+version, and the publication replaces that batch's output, so no row is lost or
+counted twice.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from tallyline.operators.text import words
 from tallyline.sources.lines import LINE_SCHEMA
 from tallyline.streaming.publish import batch_path, publisher, read_batches, read_current
 
+# The columns that name a row of each published table.
+WORD, HOST, PAIR, FILE_OUTCOME, SERVER_HOUR = ("word",), ("key",), ("item", "neighbor"), ("file", "outcome"), ("server", "hour")
+
 QUARANTINE_SCHEMA = "file string, offset bigint, line string, reason string"
 MEASUREMENT_SCHEMA = "file string, offset bigint, key string, value int"
 
@@ -35,7 +39,7 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, name: str, mode: str = "complete",
+def _start(df: DataFrame, sink, checkpoint: str, name: str, mode: str = "update",
            trigger: dict | None = None) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -45,27 +49,27 @@ def _start(df: DataFrame, sink, checkpoint: str, name: str, mode: str = "complet
 
 def start_word_count(lines: DataFrame, output: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Running token counts; each batch publishes all of them."""
+    """Running token counts."""
     counts = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return _start(counts, publisher(output), checkpoint, "word_count", trigger=trigger)
+    return _start(counts, publisher(output, WORD), checkpoint, "word_count", trigger=trigger)
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
-    return read_current(spark, output)
+    return read_current(spark, output, WORD)
 
 
 def start_host_mean(lines: DataFrame, output: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Running per-host count and sum of valid values; each batch publishes all means."""
+    """Running per-host count, sum and mean of valid values."""
     valid = with_outcome(lines).where(F.col("outcome") == VALID)
     sums = (valid.groupBy("key")
             .agg(F.count("value").alias("n"), F.sum(F.col("value").cast("bigint")).alias("total")))
     means = sums.select("key", "n", "total", F.expr("total div n").cast("bigint").alias("mean"))
-    return _start(means, publisher(output), checkpoint, "host_mean", trigger=trigger)
+    return _start(means, publisher(output, HOST), checkpoint, "host_mean", trigger=trigger)
 
 
 def read_host_means(spark: SparkSession, output: str) -> DataFrame:
-    return read_current(spark, output)
+    return read_current(spark, output, HOST)
 
 
 def start_log_quarantine(lines: DataFrame, clean: str, quarantine: str, checkpoint: str,
@@ -114,37 +118,39 @@ def pair_count_updates(seqs: DataFrame) -> DataFrame:
 
 def start_pair_frequencies(lines: DataFrame, output: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Running pair counts and item totals in checkpointed state; each batch publishes ``rel_freq``."""
+    """Running pair counts and item totals in checkpointed state.
+
+    Both are published, because a new total changes the frequencies of all pairs
+    of its item; :func:`read_pair_frequencies` divides one by the other.
+    """
     updates = pair_count_updates(split_sequences(lines, keep=()))
     state = updates.groupBy("item", "neighbor").agg(F.sum("cnt").alias("cnt"))
-    return _start(state, publisher(output, _frequencies), checkpoint, "pair_frequencies", trigger=trigger)
-
-
-def _frequencies(counts: DataFrame) -> DataFrame:
-    pairs = counts.where(F.col("neighbor").isNotNull())
-    totals = counts.where(F.col("neighbor").isNull()).select("item", F.col("cnt").alias("total"))
-    return pairs.join(totals, "item").select("item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq"))
+    return _start(state, publisher(output, PAIR), checkpoint, "pair_frequencies", trigger=trigger)
 
 
 def read_pair_frequencies(spark: SparkSession, output: str) -> DataFrame:
-    return read_current(spark, output)
+    """``item, neighbor, rel_freq`` of all pairs so far."""
+    counts = read_current(spark, output, PAIR)
+    totals = counts.where(F.col("neighbor").isNull()).select("item", F.col("cnt").alias("total"))
+    return (counts.where(F.col("neighbor").isNotNull()).join(totals, "item")
+            .select("item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq")))
 
 
 def start_validation_counts(lines: DataFrame, output: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Running ``file, outcome, lines``: valid and rejected log lines of every file so far."""
-    return _start(rejection_summary(lines), publisher(output), checkpoint, "validation_counts", trigger=trigger)
+    return _start(rejection_summary(lines), publisher(output, FILE_OUTCOME), checkpoint, "validation_counts", trigger=trigger)
 
 
 def read_validation_counts(spark: SparkSession, output: str) -> DataFrame:
-    return read_current(spark, output)
+    return read_current(spark, output, FILE_OUTCOME)
 
 
 def start_hourly_traffic(lines: DataFrame, manifest: DataFrame, output: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Running ``server, hour, requests, mean``; late lines count in their own hour, however late."""
-    return _start(hourly_traffic(lines, manifest), publisher(output), checkpoint, "hourly_traffic", trigger=trigger)
+    return _start(hourly_traffic(lines, manifest), publisher(output, SERVER_HOUR), checkpoint, "hourly_traffic", trigger=trigger)
 
 
 def read_hourly_traffic(spark: SparkSession, output: str) -> DataFrame:
-    return read_current(spark, output)
+    return read_current(spark, output, SERVER_HOUR)

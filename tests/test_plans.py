@@ -52,6 +52,29 @@ def test_totals_build_no_pairs_and_frequencies_need_no_window(spark, sf):
     assert "Window" not in _plan(co.pair_frequencies(tables.sequences_of(spark, sf)))
 
 
+SPLIT_ALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+
+
+@pytest.mark.parametrize("join", [
+    # One item has all pairs, and one word is in every file.
+    lambda spark: co.pair_frequencies(spark.range(20000).selectExpr("array('hot', uuid()) AS items")),
+    lambda spark: text.file_keywords(spark.range(20000).selectExpr("uuid() AS file", "concat('hot own', id) AS line"))])
+def test_a_hot_key_is_split(spark, join):
+    before = {k: spark.conf.get(k, None) for k in SPLIT_ALL}
+    try:
+        for k, v in SPLIT_ALL.items():
+            spark.conf.set(k, v)
+        found = join(spark)
+        found.write.format("noop").mode("overwrite").save()
+        found.collect()
+        assert "skew=true" in _plan(found)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_upserts_pick_files_in_parallel_and_prune_the_scan(spark, sf, tmp_path):
     plans = []
     lines = tables.lines_of(spark, sf, "text_lines")

@@ -3,11 +3,14 @@
 import os
 import tempfile
 
+import pytest
+
 from tallyline import streaming
 from tallyline.operators import cooccurrence as co
 from tallyline.operators import logs, text
 from tallyline.streaming.jobs import read_clean
-from tallyline.streaming.publish import publish, read_current
+from tallyline.streaming import publish as publish_module
+from tallyline.streaming.publish import publish, publisher, read_current
 from tests.helpers import line_table, rows_of
 
 TEXT_WAVES = [[("t/a.txt", "the cat  sat"), ("t/a.txt", None), ("t/b.txt", "the dog\tran")],
@@ -67,28 +70,46 @@ def test_stream_pair_frequencies_equals_batch(spark):
     assert rows_of(streaming.read_pair_frequencies(spark, out)) == rows_of(expected)
 
 
-def test_replayed_batch_replaces_its_output(spark):
+def _counts(spark, rows):
+    return spark.createDataFrame(rows, "word string, cnt bigint")
+
+
+def test_only_changes_are_written_and_replays_replace_theirs(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="tallyline-pub-"), "out")
+    start = [(f"w{i}", i) for i in range(100)]
+    publish(_counts(spark, start), out, ("word",), 0)
+    publish(_counts(spark, [("w1", 8)]), out, ("word",), 1)
+    assert spark.read.parquet(f"{out}/changes").count() == 1 and os.listdir(f"{out}/tables") == ["batch_id=0"]
+    for _ in range(2):
+        publish(_counts(spark, [("w1", 9), ("new", 1)]), out, ("word",), 2)
+        assert rows_of(read_current(spark, out, ("word",))) == rows_of(_counts(spark, [*start[:1], ("w1", 9), *start[2:], ("new", 1)]))
+    assert spark.read.parquet(f"{out}/changes").count() == 3
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_whole_tables_are_written_as_changes_add_up(spark, monkeypatch, limit):
+    monkeypatch.setattr(publish_module, "MAX_CHANGES", limit)
     out = os.path.join(tempfile.mkdtemp(prefix="tallyline-pub-"), "out")
-    publish(spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint"), out, 0)
-    current = spark.createDataFrame([("a", 3), ("b", 2)], "word string, cnt bigint")
-    publish(current, out, 1)
-    publish(current, out, 1)
-    assert rows_of(read_current(spark, out)) == rows_of(current)
+    run, want = publisher(out, ("word",)), {}
+    for batch in range(9):
+        changed = {f"w{i % 7}": 10 * batch + i for i in range(batch, batch + 3)}
+        want |= changed
+        run(_counts(spark, list(changed.items())), batch)
+        assert {r["word"]: r["cnt"] for r in read_current(spark, out, ("word",)).collect()} == want
+    tables = sorted(p for p in os.listdir(f"{out}/tables") if p.startswith("batch"))
+    assert tables == (["batch_id=7", "batch_id=8"] if limit == 1 else ["batch_id=4", "batch_id=7"])
 
 
-def test_published_table_holds_frequencies_after_every_batch(spark):
+def test_frequencies_are_current_after_every_batch(spark):
     out, ckpt = _fresh()
-    seen = []
+    seen, landing = [], tempfile.mkdtemp(prefix="tallyline-landing-")
     for wave in ITEM_WAVES:
-        seen.append(wave)
-        landing = tempfile.mkdtemp(prefix="tallyline-landing-") if len(seen) == 1 else landing
+        seen += wave
         line_table(spark, wave, start=10 * len(seen)).write.mode("append").parquet(landing)
         streaming.start_pair_frequencies(streaming.line_stream(spark, landing), out, ckpt).awaitTermination()
-        so_far = line_table(spark, [row for w in seen for row in w])
-        table = read_current(spark, out)
+        table = streaming.read_pair_frequencies(spark, out)
         assert table.columns == ["item", "neighbor", "rel_freq"]
-        assert rows_of(table) == rows_of(co.pair_frequencies(co.split_sequences(so_far)))
-        assert len({os.path.dirname(f) for f in table.inputFiles()}) == 1
+        assert rows_of(table) == rows_of(co.pair_frequencies(co.split_sequences(line_table(spark, seen))))
 
 
 def test_validation_counts_and_hourly_traffic(spark):
