@@ -83,7 +83,7 @@ def test_upserts_pick_files_in_parallel_and_prune_the_scan(spark, sf, tmp_path):
         plans.append(_plan(new))
         return text.word_count(new)
 
-    store = upsert.VersionedStore(spark, str(tmp_path / "store"), upsert.WORD_COUNT_SCHEMA)
+    store = upsert.VersionedStore(spark, str(tmp_path / "store"), upsert.WORD_COUNT_SCHEMA, "word")
     assert "TakeOrderedAndProject" not in _plan(store.pending_files(lines))
-    store.merge_all(lines, aggregate, lambda stored, delta: text.merge_counts(stored.unionByName(delta)))
+    store.merge_all(lines, aggregate, text.merge_counts)
     assert "GreaterThanOrEqual(file," in plans[0] and "LessThanOrEqual(file," in plans[0]

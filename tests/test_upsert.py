@@ -63,3 +63,28 @@ def test_host_sums_and_stripes(spark):
     stripes = upsert.upsert_stripe_counts(spark, items, _store(), max_files=1)
     assert rows_of(stripes) == rows_of(co.count_stripes(co.split_sequences(items)))
     assert {r["item"]: r["stripe"] for r in stripes.collect()}["q"] == {}
+
+
+def test_a_run_rewrites_only_the_divisions_it_touches(spark):
+    store = _store()
+    first = [("c/1", " ".join(f"w{i}" for i in range(300)))]
+    upsert.upsert_word_counts(spark, line_table(spark, first), store)
+    table = upsert.VersionedStore(spark, store, upsert.WORD_COUNT_SCHEMA, "word")
+    before = table.divisions(table.latest())
+    lines = line_table(spark, [*first, ("c/2", "w7 w7 w8")])
+    assert rows_of(upsert.upsert_word_counts(spark, lines, store)) == rows_of(text.word_count(lines))
+    after = table.divisions(table.latest())
+    assert len(before) == upsert.DIVISIONS and len(after.items() - before.items()) <= 2
+    written = os.listdir(os.path.join(store, "versions", table.latest().attempt, "table"))
+    assert len([d for d in written if d.startswith("division=")]) == len(after.items() - before.items())
+
+
+def test_files_of_older_versions_of_a_call_are_removed(spark):
+    store = _store()
+    lines = line_table(spark, [(f"c/{i}", f"w{i} w{i + 1}") for i in range(6)])
+    upsert.upsert_word_counts(spark, lines, store, max_files=1)
+    table = upsert.VersionedStore(spark, store, upsert.WORD_COUNT_SCHEMA, "word")
+    held = {(d, a) for a in os.listdir(os.path.join(store, "versions"))
+            for d in os.listdir(os.path.join(store, "versions", a, "table")) if d.startswith("division=")}
+    used = {(f"division={d}", a) for d, a in table.divisions(table.latest()).items()}
+    assert used <= held and len(held) <= len(used) + 2
