@@ -23,6 +23,7 @@ WINDOW = 256
 WIDTHS = (2, 4)
 FILTERS = 16
 TRAIN_DOCS = 6_000
+HASH_RANGE = 1 << 30
 WINDOWS_PER_DOC = 3
 STEPS = 900
 BATCH = 64
@@ -115,17 +116,22 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, max_docs: int = TRAIN_DOCS) -> ByteConvolution | None:
     """A network for the values of ``lang`` in ``labelled`` (``text, lang``).
 
-    It learns from at most ``max_docs`` different texts, those with the smallest
-    hashes, and from ``WINDOWS_PER_DOC`` windows spread over each. Rows without text or
-    language are left out; without any row there is no network.
+    It learns from about ``max_docs`` different texts, of each language as many,
+    picked by a hash, and from ``WINDOWS_PER_DOC`` windows spread over
+    each. A language with fewer texts is learned from all of them. Rows without
+    text or language are left out; without any row there is no network.
     """
     def window(i: int) -> Column:
         raw = "cast(text as binary)"
         return F.expr(f"substring({raw}, cast(length({raw}) * {i} / {WINDOWS_PER_DOC} as int) + 1, {WINDOW})")
 
     usable = labelled.where("text <> '' and lang is not null").withColumn("_h", F.xxhash64("text"))
-    highest = usable.select("_h").distinct().orderBy("_h").limit(max_docs).agg(F.max("_h")).first()[0]
-    rows = (usable.where(F.col("_h") <= highest).groupBy("_h")
+    # One count for each language, as the network has one output for each.
+    texts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("_h").alias("n")).collect()}
+    if not texts:
+        return None
+    shares = F.create_map(*(F.lit(v) for lang, n in texts.items() for v in (lang, min(1.0, max_docs / len(texts) / max(n, 1)))))
+    rows = (usable.where(F.pmod("_h", F.lit(HASH_RANGE)) < shares[F.col("lang")] * HASH_RANGE).groupBy("_h")
             .agg(F.min(F.struct("lang", F.array(*map(window, range(WINDOWS_PER_DOC))).alias("w"))).alias("r"))
             .orderBy("_h").select("r.*").collect())
     if not rows:

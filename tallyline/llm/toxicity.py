@@ -1,4 +1,4 @@
-"""Toxicity scores by logistic regression over hashed words, word pairs and skip-grams.
+"""Toxicity scores by logistic regression over hashed words, word beginnings, word pairs and skip-grams.
 
 The model is trained with FTRL-proximal: every weight has its own learning
 rate, and the L1 penalty leaves the weights of uninformative features at
@@ -18,22 +18,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TRAIN_DOCS = 12_000
+HASH_RANGE = 1 << 30
 MIN_DOCS = 4
 EPOCHS = 10
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 3.0, 0.001
 THRESHOLD = 0.3
+# Beginnings of words, in bytes, that count as features: many insults are inflected or compounded.
+BEGINNINGS = (5, 7)
 
 # A-Z become a-z; ASCII characters other than letters, digits and marks inside words separate words.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() or b == 39 else 32 for b in range(256))
 
 
 def features(text: bytes | None) -> np.ndarray:
-    """Hashed features of a UTF-8 text, repeats included: words, word pairs, and pairs around one word."""
+    """Hashed features of a UTF-8 text, repeats included: words, their beginnings, word pairs, and pairs around one word."""
     words = (text or b"").translate(_FOLD).split()
     one = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     pairs = [(one[:-gap] * np.uint64(0x9E3779B97F4A7C15 + 2 * gap)) ^ (one[gap:] * np.uint64(0xC2B2AE3D27D4EB4F))
              for gap in (1, 2)]
-    mixed = np.concatenate([one, *pairs]) * np.uint64(0xD6E8FEB86659FD93)
+    starts = [np.fromiter((zlib.crc32(w[:size], size) for w in words if len(w) > size), np.uint64) for size in BEGINNINGS]
+    mixed = np.concatenate([one, *starts, *pairs]) * np.uint64(0xD6E8FEB86659FD93)
     return (mixed >> np.uint64(32)).astype(np.uint32)
 
 
@@ -79,17 +83,23 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> ToxicityModel:
     """A model of ``toxic`` (0 or 1) in ``labels`` from the texts of ``docs``, joined by ``doc_id``.
 
-    At most ``max_docs`` labels are learned from, those whose ids have the
-    smallest hashes; they alone are sent to the texts, and only the distinct
-    features of their texts reach the learner. Rows with a null id or label are
-    left out. Without any row every text scores 0.5.
+    About ``max_docs`` labels are learned from, of each class a share that is
+    picked by a hash of the ids; they alone are sent to the texts, and only the
+    distinct features of their texts reach the learner. A rare class fills up to
+    half of the sample, and the intercept makes up for that. Rows with a null id
+    or label are left out. Without any row every text scores 0.5.
     """
     @F.arrow_udf("binary")
     def distinct(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(features(t.as_py())).tobytes() for t in texts], pa.binary())
 
-    sample = (labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id")).limit(max_docs))
+    usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+    have = {int(r["toxic"]): r["count"] for r in usable.groupBy("toxic").count().collect()}
+    fewest = min(have.get(0, 0), have.get(1, 0), max_docs // 2)
+    most = {label: min(n, max(max_docs - fewest, max_docs // 2)) for label, n in have.items()}
+    share = {label: most[label] / n for label, n in have.items()}
+    wanted = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
+    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < wanted * HASH_RANGE)
     found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
              .select("toxic", distinct(F.col("text").cast("binary")).alias("f")))
     rows = [(np.frombuffer(bytes(r["f"]), np.uint32), int(r["toxic"])) for r in found.toLocalIterator()]
@@ -102,7 +112,8 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> Tox
         for i in rng.permutation(len(rows)):
             learner.learn(*rows[i])
     weights = learner.weights(slice(0, -1))
-    return ToxicityModel(known[weights != 0], weights[weights != 0], learner.intercept())
+    shift = np.log(share[0]) - np.log(share[1]) if fewest else 0.0
+    return ToxicityModel(known[weights != 0], weights[weights != 0], learner.intercept() + float(shift))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

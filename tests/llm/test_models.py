@@ -38,6 +38,37 @@ def test_texts_stay_without_language_labels(spark, label):
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
 
 
+def test_predicted_languages_replace_wrong_and_missing_ones(spark):
+    rng = random.Random(5)
+    kinds = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "ver"]}
+    data = [(i, _text(rng, kinds[lang]), lang, "s") for i, lang in enumerate(["aa", "bb"] * 60)]
+    data += [(200, _text(rng, kinds["bb"]), "aa", "s"), (201, _text(rng, kinds["aa"]), None, "s"), (202, "12", "aa", "s")]
+    docs = spark.createDataFrame(data, "doc_id bigint, text string, lang string, source string")
+    found = corpus_pipeline.known_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r["doc_id"]: r["lang"] for r in found.collect()} == {i: "aa" if i % 2 == 0 else "bb" for i in range(120)} | {200: "bb", 201: "aa"}
+
+
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    rng = random.Random(6)
+    data = [(_text(rng, ["ka", "to", "mi", "ru"], 12), "aa") for _ in range(4000)] + [(_text(rng, ["sch", "ein", "ung"]), "bb") for _ in range(4)]
+    docs = spark.createDataFrame(data, "text string, lang string")
+    network = language_id.train(docs, max_docs=100)
+    unseen = spark.createDataFrame([(_text(rng, ["sch", "ein", "ung"]),), (_text(rng, ["ka", "to", "mi", "ru"]),)], "text string")
+    assert [r["lang_pred"] for r in language_id.with_language(unseen, network).collect()] == ["bb", "aa"]
+
+
+def test_rare_toxic_texts_are_learned_from_a_small_sample(spark):
+    rng = random.Random(7)
+    # "Grumfle" is an insult made up for this test.
+    data = [(i, _text(rng, ["ka", "to", "mi", "ru"], 12) + " grumfle" * (i % 400 == 0), int(i % 400 == 0)) for i in range(8000)]
+    docs = spark.createDataFrame(data, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"), max_docs=200)
+    found = toxicity.with_toxicity(docs, model).collect()
+    assert sum(r["predicted"] for r in found if r["toxic"]) == 20
+    assert sum(r["predicted"] for r in found if not r["toxic"]) == 0
+
+
 def test_toxic_words_are_learned(spark):
     rng, data = random.Random(2), []
     for i in range(300):
