@@ -18,6 +18,7 @@ frames it wants. Plain zstandard tools can decompress the file as a whole.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -37,7 +38,8 @@ from tokenizers import Tokenizer
 from tallyline.session import fresh_path
 
 END_ID = 1
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 800_000
+LEARNED_TOGETHER = 200
 NULL_ID = -1 << 63
 VOCABULARY = "word_bpe_49k.json"
 MARK = "\x01"
@@ -50,49 +52,62 @@ DOCUMENT_SCHEMA = "doc_id bigint, start bigint, ids binary"
 
 
 class WordTokenizer:
-    """A tokenizer that never merges across white space, with a memory of words seen.
+    """A lower-casing tokenizer that never merges across white space, with a memory of words seen.
 
     The library tokenizes each word once; the ids of a text are those of its
     words in order. Only ASCII white space separates words here, the rest is
-    left to the library.
+    left to the library. Most new words are known ones with a capital, a full
+    stop or a comma, so these are taken apart first: a mark after a letter or a
+    digit is always a token of its own.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
-        mark = self._ids(MARK)
+        mark = self._ids([MARK])[0]
         self.mark = mark[0] if len(mark) == 1 else None
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {b"": b""}
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Tokenize new words in one text, with a mark between them to find their ends."""
+        """Tokenize new words, many in one text with a mark between them to find their ends."""
         odd = [w for w in words if self.mark is None or MARK.encode() in w]
-        self.words.update((w, np.array(self._ids(w.decode("utf-8", "replace")), "<u4").tobytes()) for w in odd)
+        self.words.update((w, np.array(ids, "<u4").tobytes())
+                          for w, ids in zip(odd, self._ids([w.decode("utf-8", "replace") for w in odd])))
         plain = sorted(set(words).difference(odd)) if odd else words
-        if plain:
-            text = f" {MARK} ".join(w.decode("utf-8", "replace") for w in plain)
-            ids = np.array(self._ids(text), "<u4")
+        groups = [plain[at:at + LEARNED_TOGETHER] for at in range(0, len(plain), LEARNED_TOGETHER)]
+        texts = [f" {MARK} ".join(w.decode("utf-8", "replace") for w in group) for group in groups]
+        for group, found in zip(groups, self._ids(texts)):
+            ids = np.array(found, "<u4")
             ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
             data = ids.tobytes()
-            self.words.update(zip(plain, (data[4 * a:4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends))))
+            self.words.update(zip(group, (data[4 * a:4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) >= MEMO_ENTRIES:
-            self.words.clear()
+            self.words = {b"": b""}
         split = [t.split() for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.words))
-        for at in range(0, len(new), 1000):
-            self._learn(new[at:at + 1000])
+        new = {}
+        for word in set(chain.from_iterable(split)).difference(self.words):
+            core = word.rstrip(b".,")
+            if not core[-1:].isalnum():
+                core = word
+            new[word] = core.lower() if core.isascii() else core, word[len(core):]
+        parts = set(chain.from_iterable(new.values())).difference(self.words)
+        if parts:
+            self._learn(list(parts))
+        self.words.update((word, self.words[core] + self.words[end]) for word, (core, end) in new.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:
+    # Each core has a task of its own; further threads of the library would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(definition)
 
 
@@ -161,7 +176,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = _tokenizer(definition), TaskContext.get().partitionId()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         name, writer = f"part-{part:05d}-{uuid.uuid4().hex}.zst", None
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             writer = FrameWriter(out)
@@ -187,8 +202,17 @@ MANIFEST_ARROW = pa.schema([("part", pa.int32()), ("path", pa.string()), ("n_doc
                             ("n_tokens", pa.int64())])
 
 
+def store_uri(path: str) -> str:
+    """``path`` with the scheme that pyarrow knows for a store that Spark calls ``s3a`` or ``s3n``."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(store_uri(path))
+
+
 def _make_folder(folder: str) -> None:
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _store(folder)
     store.create_dir(root, recursive=True)
 
 
@@ -206,7 +230,7 @@ def read_token_files(manifest: DataFrame, doc_ids: list[int] | None = None) -> D
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(b.to_pylist() for b in batches):
-            store, path = fs.FileSystem.from_uri(row["path"])
+            store, path = _store(row["path"])
             with store.open_input_file(path) as source:
                 reader = FrameReader(source, source.size())
                 chosen = range(len(reader.doc_ids)) if wanted is None else np.flatnonzero(

@@ -55,6 +55,11 @@ def test_word_tokenizer_equals_the_library(folder):
     assert ours.encode([t.encode() for t in texts]) == want
 
 
+def test_stores_are_named_as_the_file_library_does():
+    assert token_files.store_uri("s3a://bucket/a s3a://b") == "s3://bucket/a s3a://b"
+    assert token_files.store_uri("/tmp/x") == "/tmp/x" and token_files.store_uri("hdfs://h/x") == "hdfs://h/x"
+
+
 def test_files_give_back_documents_in_order(spark, folder):
     docs = spark.createDataFrame([(5, "five words are in here"), (2, "two"), (9, None), (None, "no id"), (7, "")],
                                  "doc_id bigint, text string")
