@@ -23,6 +23,8 @@ JOBS = {
     "pair-frequencies": jobs.run_pair_frequencies,
     "stripe-frequencies": jobs.run_stripe_frequencies,
     "hybrid-stripes": jobs.run_hybrid_stripes,
+    "request-table": jobs.run_request_table,
+    "word-index": jobs.run_word_index,
 }
 
 

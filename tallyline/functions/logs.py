@@ -67,6 +67,29 @@ def request_time(line: Column) -> Column:
     return F.when(stamp.rlike(CLOCK_PATTERN), written.try_cast("timestamp_ntz"))
 
 
+ERROR_CLOCK_PATTERN = (r"\A\[[A-Za-z]{3} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([ 0-9][0-9])"
+                       r" ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([0-9]{4})\]")
+
+
+def error_time(line: Column) -> Column:
+    """The time that starts an error log line, such as ``[Sun Mar  7 16:05:49 2026]``, else null.
+
+    The weekday is not checked, and the time is taken as written.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract(line, ERROR_CLOCK_PATTERN, i)
+
+    month = ((F.instr(F.lit(MONTHS), part(1)) + 2) / 3).cast("int").cast("string")
+    written = F.concat(part(4), F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"),
+                       F.translate(part(2), " ", "0"), F.lit(" "), part(3))
+    return F.when(line.rlike(ERROR_CLOCK_PATTERN), written.try_cast("timestamp_ntz"))
+
+
+def client_of(line: Column) -> Column:
+    """The text before the first space of an access log line."""
+    return F.substring_index(line, " ", 1)
+
+
 def hour_number(time: Column) -> Column:
     """Clock hours since the start of 1970."""
     return F.unix_date(time.cast("date")) * 24 + F.hour(time)

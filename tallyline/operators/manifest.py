@@ -12,6 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def first_delivery(file: Column) -> Column:
+    """The name under which a file was first delivered: second copies end in ``.1``."""
+    return F.regexp_replace(file, r"\.1\z", "")
+
+
 def with_origin(lines: DataFrame, manifest: DataFrame, name: str = "origin", kind: str | None = None) -> DataFrame:
     """Inner-join each line with its file's ``origin`` (renamed ``name``); unlisted files drop out."""
     m = manifest

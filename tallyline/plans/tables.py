@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import cooccurrence as co
-from tallyline.operators import item_models, logs, requests, sketches, text
+from tallyline.operators import errors, item_models, logs, requests, sketches, text, traffic, word_index
 from tallyline.operators.manifest import arrived_by, copied_files, with_origin
 from tallyline.operators.ordering import number_rows
 from tallyline.plans import jobs, upsert
@@ -60,6 +60,12 @@ REFERENCE_SQL = {
     "rejected_log_lines": "rejected_log_lines",
     "shard_means": "file_host_means",
     "rejection_summary": "line_outcome_counts",
+    "request_table_job": "typed_requests",
+    "corpus_index_job": "word_positions",
+    "corpus_phrases": "phrases",
+    "traffic_report_job": "traffic_report",
+    "daily_active_clients": "daily_clients",
+    "error_request_trace": "errors_with_requests",
 }
 
 TOP_K = 10
@@ -122,6 +128,15 @@ def hybrid_stripes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    fresh_path(spark, "hybrid_stripes"))
 
 
+def request_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = jobs.run_request_table(spark, table_path(tables_dir, "access_lines"), fresh_path(spark, "request_table"))
+    return table.drop("day")
+
+
+def corpus_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_word_index(spark, table_path(tables_dir, "text_lines"), fresh_path(spark, "word_index"))
+
+
 # --- incremental merges ------------------------------------------------------------
 
 def _runs_of(lines: DataFrame, runs: int) -> int:
@@ -186,6 +201,10 @@ def word_count_by_case_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.merge_word_forms(text.word_count(lines_of(spark, tables_dir, "text_lines")))
 
 
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_index.phrases(lines_of(spark, tables_dir, "text_lines"))
+
+
 # --- log operators -----------------------------------------------------------------
 
 def log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,6 +252,19 @@ def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.line_lateness(lines_of(spark, tables_dir, "access_lines"), manifest_of(spark, tables_dir))
 
 
+def daily_active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.daily_clients(lines_of(spark, tables_dir, "access_lines"))
+
+
+def traffic_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.traffic_report(lines_of(spark, tables_dir, "access_lines"), manifest_of(spark, tables_dir))
+
+
+def error_request_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return errors.errors_with_requests(lines_of(spark, tables_dir, "error_lines"),
+                                       lines_of(spark, tables_dir, "access_lines"), manifest_of(spark, tables_dir))
+
+
 def duplicate_file_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = {"access": "access_lines", "error": "error_lines", "text": "text_lines", "items": "item_lines"}
     lines = [lines_of(spark, tables_dir, table).withColumn("kind", F.lit(kind)) for kind, table in kinds.items()]
