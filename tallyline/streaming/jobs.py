@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.sequences import suffix_neighbors
 from tallyline.operators.cooccurrence import split_sequences
+from tallyline.operators.errors import serious_error_counts
 from tallyline.operators.logs import VALID, rejection_summary, with_outcome
 from tallyline.operators.requests import hourly_traffic
 from tallyline.operators.text import words
@@ -26,6 +27,10 @@ from tallyline.streaming.publish import batch_path, publisher, read_batches, rea
 
 # The columns that name a row of each published table.
 WORD, HOST, PAIR, FILE_OUTCOME, SERVER_HOUR = ("word",), ("key",), ("item", "neighbor"), ("file", "outcome"), ("server", "hour")
+SERVER_WINDOW = ("server", "window_start")
+
+# Serious errors within ten minutes that raise an alert.
+ALERT_ERRORS = 5
 
 QUARANTINE_SCHEMA = "file string, offset bigint, line string, reason string"
 MEASUREMENT_SCHEMA = "file string, offset bigint, key string, value int"
@@ -154,3 +159,14 @@ def start_hourly_traffic(lines: DataFrame, manifest: DataFrame, output: str, che
 
 def read_hourly_traffic(spark: SparkSession, output: str) -> DataFrame:
     return read_current(spark, output, SERVER_HOUR)
+
+
+def start_error_alerts(lines: DataFrame, manifest: DataFrame, output: str, checkpoint: str,
+                       trigger: dict | None = None, least: int = ALERT_ERRORS) -> StreamingQuery:
+    """Alerts ``server, window_start, errors``: ten minutes in which a server logged ``least`` serious errors or more."""
+    alerts = serious_error_counts(lines, manifest).where(F.col("errors") >= least)
+    return _start(alerts, publisher(output, SERVER_WINDOW), checkpoint, "error_alerts", trigger=trigger)
+
+
+def read_error_alerts(spark: SparkSession, output: str) -> DataFrame:
+    return read_current(spark, output, SERVER_WINDOW)
