@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.cooccurrence import pair_frequencies, top_neighbors
-from tallyline.session import fresh_path
+from tallyline.session import fresh_path, stored
 
-# Steps of the walk between two written tables.
+# Steps of the walk before its weights are mixed.
 STEPS_PER_ROUND = 8
 
 
@@ -51,24 +52,47 @@ def walk_scores(seqs: DataFrame, damping: float = 0.85, tolerance: float = 5e-6)
     With probability ``1 - damping``, and from items without neighbors, the walk
     jumps to any item. Jumps reach all items alike, so every item starts with a
     weight of one and adds what the others pass on; the weights, scaled to a sum
-    of 1, are the scores. Rounds of steps end when none changes any weight by
+    of 1, are the scores. They are final when a step changes none of them by
     more than ``tolerance`` of itself.
+
+    Plain steps lose as little as 15 % of the error each. A round of them is
+    therefore followed by the mix of its weights that a further step would
+    change least, and the next round starts there.
     """
     spark = seqs.sparkSession
-    shares_path, items_path = fresh_path(spark, "walk-shares"), fresh_path(spark, "walk-items")
-    pair_frequencies(seqs).write.parquet(shares_path)
-    seqs.select(F.explode("items").alias("item")).distinct().withColumn("weight", F.lit(1.0)).write.parquet(items_path)
-    shares, items = spark.read.parquet(shares_path), spark.read.parquet(items_path)
+    shares = stored(pair_frequencies(seqs), "walk-shares")
+    items = stored(seqs.select(F.explode("items").alias("item")).distinct().withColumn("weight", F.lit(1.0)), "walk-items")
     weights, change = items, 1.0
     while change > tolerance:
-        for _ in range(STEPS_PER_ROUND):
-            before = weights
+        path = fresh_path(spark, "walk-steps")
+        weights.select("item", "weight").write.parquet(f"{path}/step=0")
+        for step in range(1, STEPS_PER_ROUND + 1):
+            before = spark.read.parquet(f"{path}/step={step - 1}")
             passed = shares.join(before, "item").select(
                 F.col("neighbor").alias("item"), (damping * F.col("weight") * F.col("rel_freq")).alias("weight"))
-            weights = items.unionByName(passed).groupBy("item").agg(F.sum("weight").alias("weight"))
-        path = fresh_path(spark, "walk-weights")
-        weights.join(before.withColumnRenamed("weight", "before"), "item").write.parquet(path)
-        both = spark.read.parquet(path)
-        change = both.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0] or 0.0
-        weights = both.select("item", "weight")
+            (items.unionByName(passed).groupBy("item").agg(F.sum("weight").alias("weight"))
+             .write.parquet(f"{path}/step={step}"))
+        weights, change = _least_changing_mix(spark.read.parquet(path))
     return weights.select("item", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("score"))
+
+
+def _least_changing_mix(steps: DataFrame) -> tuple[DataFrame, float]:
+    """The best mix of a round's weights (``item, step, weight``), and the largest change of its last step.
+
+    Only the products of the steps' changes, one number for each two steps, are
+    sent to the driver.
+    """
+    last = STEPS_PER_ROUND
+    by_item = steps.groupBy("item").agg(*(F.max(F.when(F.col("step") == k, F.col("weight"))).alias(f"w{k}")
+                                          for k in range(last + 1)))
+    changes = [F.col(f"w{k + 1}") - F.col(f"w{k}") for k in range(last)]
+    row = by_item.agg(F.max(F.abs(changes[-1] / F.col(f"w{last}"))), *(F.sum(a * b) for a in changes for b in changes)).first()
+    change, products = row[0] or 0.0, np.array([x or 0.0 for x in row[1:]]).reshape(last, last)
+    sizes = np.sqrt(products.diagonal())
+    if not sizes.all():
+        # A step without any change: its weights are final.
+        return by_item.select("item", F.col(f"w{last}").alias("weight")), change
+    parts = np.linalg.lstsq(products / np.outer(sizes, sizes), 1 / sizes, rcond=1e-14)[0] / sizes
+    parts /= parts.sum()
+    mix = sum((float(p) * F.col(f"w{k + 1}") for k, p in enumerate(parts)), F.lit(0.0))
+    return by_item.select("item", mix.alias("weight")), change
