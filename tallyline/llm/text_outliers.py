@@ -3,20 +3,23 @@
 Every group of a language and a source gets a minimum-covariance-determinant
 estimate: the mean and covariance of the three quarters of its documents that
 lie closest to them. Concentration steps find it: measure all documents'
-Mahalanobis distances, keep the closest three quarters, estimate again. Each
-step is two grouped aggregates over all documents, so a group of any size is
-spread over the cluster. Distances far beyond what the bulk shows are rejected.
+Mahalanobis distances, keep the closest three quarters, estimate again. They run
+from three starts, and the estimate of least determinant wins. Each step is two
+grouped aggregates over all documents, so a group of any size is spread over the
+cluster. Distances far beyond what the bulk shows are rejected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.session import fresh_path
+from tallyline.session import fresh_path, stored
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -34,6 +37,7 @@ KEPT_SHARE = 0.75
 STEPS = 4
 MIN_GROUP = 100
 MEDIAN_CHI_SQUARE = 4.351  # of five degrees of freedom
+QUARTILE_RANGE = 1.349  # of normal data with a deviation of one
 CUTOFF = 60.0
 
 STATISTICS = "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint>"
@@ -76,50 +80,76 @@ def text_statistics(text: Column) -> Column:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Per group the mean, and the inverse of the covariance with its least deviations added."""
+    """Per group and start the mean, the inverse of the covariance with its least deviations added, and its log determinant."""
     names = list(VECTOR)
     floors = np.diag([floor ** 2 for _, floor in VECTOR.values()])
 
-    @F.arrow_udf("array<double>")
-    def inverse(covariances: pa.Array) -> pa.Array:
-        size = len(names)
-        return pa.array([np.linalg.inv(np.array(c.as_py()).reshape(size, size) + floors).ravel().tolist()
-                         for c in covariances], pa.list_(pa.float64()))
+    @F.arrow_udf("struct<inverse: array<double>, volume: double>")
+    def inverted(covariances: pa.Array) -> pa.Array:
+        full = np.array(covariances.to_pylist(), float).reshape(-1, len(names), len(names)) + floors
+        return pa.StructArray.from_arrays(
+            [pa.array(np.linalg.inv(full).reshape(len(full), -1).tolist(), pa.list_(pa.float64())),
+             pa.array(np.linalg.slogdet(full)[1])], names=["inverse", "volume"])
 
-    moments = rows.groupBy("bin").agg(
+    moments = rows.groupBy("bin", "start").agg(
         F.array(*[F.avg(c) for c in names]).alias("mean"),
         F.array(*[F.covar_pop(a, b) for a in names for b in names]).alias("covariance"))
-    return moments.select("bin", "mean", inverse("covariance").alias("inverse"))
+    return moments.select("bin", "start", "mean", inverted("covariance").alias("e")).select("bin", "start", "mean", "e.*")
 
 
-def _distances(rows: DataFrame, estimate: DataFrame) -> DataFrame:
-    """The rows with ``distance``, their squared Mahalanobis distance to their group's estimate."""
-    names, joined = list(VECTOR), rows.join(estimate, "bin")
+def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The rows with ``distance``, their squared Mahalanobis distance to each estimate of their group."""
+    names, joined = list(VECTOR), rows.join(estimates, "bin")
     off = {c: F.col(c) - F.col("mean")[i] for i, c in enumerate(names)}
     total = sum((off[a] * off[b] * F.col("inverse")[i * len(names) + j]
                  for i, a in enumerate(names) for j, b in enumerate(names)), F.lit(0.0))
-    return joined.withColumn("distance", total).drop("mean", "inverse")
+    return joined.withColumn("distance", total).drop("mean", "inverse", "volume")
+
+
+def _starting_rows(rows: DataFrame) -> DataFrame:
+    """The rows once for each start: as they are, and twice with their outliers drawn in.
+
+    A cluster of outliers moves the mean and covariance of all rows so far that
+    concentration may never leave it. Two more starts weaken them: one cuts all
+    values at two deviations from the median, the other puts every row at the
+    same distance from the medians and keeps only its direction.
+    """
+    names = list(VECTOR)
+    quartiles = stored(rows.groupBy("bin").agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"{c}_q") for c in names)),
+                       "quartiles")
+    mid = {c: F.col(f"{c}_q")[1] for c in names}
+    spread = {c: F.greatest((F.col(f"{c}_q")[2] - F.col(f"{c}_q")[0]) / QUARTILE_RANGE, F.lit(floor))
+              for c, (_, floor) in VECTOR.items()}
+    scaled = rows.join(quartiles, "bin").withColumns({f"{c}_z": (F.col(c) - mid[c]) / spread[c] for c in names})
+    scaled = scaled.withColumn("away", F.greatest(F.sqrt(sum((F.col(f"{c}_z") ** 2 for c in names), F.lit(0.0))), F.lit(1e-9)))
+
+    def start(number: int, value: Callable[[str], Column]) -> Column:
+        return F.struct(F.lit(number).alias("start"), *(value(c).alias(c) for c in names))
+
+    return scaled.select("bin", F.inline(F.array(
+        start(0, F.col),
+        start(1, lambda c: mid[c] + spread[c] * F.greatest(F.least(F.col(f"{c}_z"), F.lit(2.0)), F.lit(-2.0))),
+        start(2, lambda c: mid[c] + spread[c] * F.col(f"{c}_z") * len(names) ** 0.5 / F.col("away")))))
 
 
 def robust_distances(rows: DataFrame) -> DataFrame:
     """Squared distances of ``rows`` (``bin`` and the transformed statistics) by group.
 
-    They are scaled so that each group's median is that of normal data. A group
-    may hold most rows, so the groups' few numbers are sent to the rows.
+    Every start is concentrated by itself; the estimate of least determinant is
+    used. Distances are scaled so that each group's median is that of normal
+    data. A group may hold most rows. Its few numbers are written before they
+    are joined, so that the planner broadcasts them if they are small and splits
+    large groups otherwise.
     """
-    spark = rows.sparkSession
-    estimate = _estimate(rows)
+    estimates = stored(_estimate(_starting_rows(rows)), "estimates")
     for _ in range(STEPS):
-        path = fresh_path(spark, "estimates")
-        estimate.write.parquet(path)
-        near = _distances(rows, spark.read.parquet(path))
-        limits = near.groupBy("bin").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit"))
-        estimate = _estimate(near.join(F.broadcast(limits), "bin").where("distance <= limit"))
-    path = fresh_path(spark, "estimates")
-    estimate.write.parquet(path)
-    last = _distances(rows, spark.read.parquet(path))
-    scale = last.groupBy("bin").agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_CHI_SQUARE).alias("scale"))
-    return last.join(F.broadcast(scale), "bin").withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0))).drop("scale")
+        near = _distances(rows, estimates)
+        limits = stored(near.groupBy("bin", "start").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit")), "limits")
+        estimates = stored(_estimate(near.join(limits, ["bin", "start"]).where("distance <= limit")), "estimates")
+    least = F.min_by(F.struct("mean", "inverse"), F.struct("volume", "start")).alias("e")
+    last = _distances(rows, stored(estimates.groupBy("bin").agg(least).select("bin", "e.*"), "least-estimates"))
+    scale = stored(last.groupBy("bin").agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_CHI_SQUARE).alias("scale")), "scales")
+    return last.join(scale, "bin").withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0))).drop("scale")
 
 
 def judge_texts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:

@@ -66,13 +66,15 @@ def mine_rules(labelled: DataFrame, min_count: int = MIN_COUNT, min_confidence:
     ``labelled`` has ``host, path, unwanted`` (boolean; null rows are left
     out). A rule must hold on at least ``min_count`` unwanted rows, however
     many rows there are, and be right on ``min_confidence`` of the rows with
-    its tokens. Sets that block nothing more than a smaller rule are left out.
+    its tokens. Tokens that stand on the same pages make one rule, not one for
+    each of their combinations.
     """
     pages = _stored(labelled.where("unwanted is not null").select(
         F.monotonically_increasing_id().alias("page"), "unwanted", url_tokens(F.col("host"), F.col("path")).alias("held")),
         "labelled-urls")
     tokens = pages.select("page", "unwanted", F.explode("held").alias("token"))
-    counts = _stored(tokens.groupBy("token").agg(F.count_if("unwanted").alias("freq"), F.count(F.lit(1)).alias("n"))
+    pages_hash = F.struct(F.bit_xor(F.xxhash64("page")), F.bit_xor(F.xxhash64(F.lit("page"), "page"))).alias("on_pages")
+    counts = _stored(tokens.groupBy("token").agg(F.count_if("unwanted").alias("freq"), F.count(F.lit(1)).alias("n"), pages_hash)
                      .where(F.col("freq") >= min_count).withColumn("sure", F.col("freq") >= min_confidence * F.col("n")),
                      "url-tokens")
     baskets = (tokens.where("unwanted").join(_combinable(counts.where("not sure")), "token")
@@ -92,15 +94,14 @@ def mine_rules(labelled: DataFrame, min_count: int = MIN_COUNT, min_confidence:
 
 
 def _combinable(counts: DataFrame) -> DataFrame:
-    """The tokens of ``counts`` without domains that stand on the same pages as their first label.
+    """One token of each group of tokens that stand on the same pages.
 
-    A domain never comes without that label, so a set with the label instead
-    is as sure and fits all that the set with the domain fits.
+    Sets with one of them are as sure as sets with several, and fit more URLs.
+    Without this, a path of n folders that only some pages share would give 2^n
+    sets. Domains come last, as each holds less than its first label.
     """
-    labels = counts.select(F.col("token").alias("label"), F.col("n").alias("label_n"))
-    first = F.when(F.startswith("token", F.lit("domain:")), F.regexp_replace("token", r"(?s)^domain:([^.]*).*$", "label:$1"))
-    return (counts.withColumn("label", first).join(labels, "label", "left")
-            .where("label_n is null or label_n > n").select("token"))
+    order = F.struct(F.startswith("token", F.lit("domain:")), "token")
+    return counts.groupBy("n", "on_pages").agg(F.min_by("token", order).alias("token")).select("token")
 
 
 def _held_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -128,11 +129,12 @@ def judge_urls(pages: DataFrame, listed: DataFrame, labelled: DataFrame) -> Data
     has no ``://`` has an empty host and path and is allowed. Repeated rows are
     judged alike.
     """
-    split = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))}).drop("rule", "verdict")
+    kept = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")))
+    split = pages.select(kept.alias("page"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = split.select("host", "path").distinct()
-    unwanted = unwanted_urls(urls, mine_rules(labelled)).withColumn("_mined", F.lit("block"))
-    return (split.join(listed_verdicts(urls, listed), ["host", "path"], "left").join(unwanted, ["host", "path"], "left")
-            .withColumn("verdict", F.coalesce("listed", "_mined", F.lit("allow"))).drop("listed", "_mined"))
+    mined = unwanted_urls(urls, mine_rules(labelled)).withColumn("mined", F.lit("block"))
+    return (split.join(listed_verdicts(urls, listed), ["host", "path"], "left").join(mined, ["host", "path"], "left")
+            .select("page.*", "host", "path", "rule", F.coalesce("listed", "mined", F.lit("allow")).alias("verdict")))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Language ID, toxicity, outliers and URL rules on small invented corpora."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +105,22 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert all(found[i]["base_failed"] and not found[i]["kept"] for i in (1000, 1001, 1002, None))
 
 
+def test_a_cluster_of_outliers_does_not_become_the_norm(spark, monkeypatch):
+    rng = random.Random(5)
+    usual = [[rng.gauss(0, 1) for _ in text_outliers.VECTOR] for _ in range(800)]
+    cluster = [[rng.gauss(9, 0.05) for _ in text_outliers.VECTOR] for _ in range(200)]
+    rows = spark.createDataFrame([(1, i, *map(float, v)) for i, v in enumerate(usual + cluster)],
+                                 f"bin bigint, row bigint, {', '.join(f'{c} double' for c in text_outliers.VECTOR)}")
+
+    def rejected():
+        return {r["row"] for r in text_outliers.robust_distances(rows).where(F.col("distance") > text_outliers.CUTOFF).collect()}
+
+    assert rejected() == set(range(800, 1000))
+    starts = text_outliers._starting_rows
+    monkeypatch.setattr(text_outliers, "_starting_rows", lambda rows: starts(rows).where("start = 0"))
+    assert not rejected()
+
+
 def test_small_groups_are_measured_too(spark):
     rng = random.Random(4)
     data = [(i, _text(rng, ["ka", "to", "mi", "ru"], rng.randrange(60, 200)), "aa", "s", 0) for i in range(200)]
@@ -148,3 +166,33 @@ def test_a_bad_host_is_found_among_many_pages(spark):
     urls = [("bad.org", "/new"), ("few.org", "/new"), ("mixed.org", "/ads/new"), ("mixed.org", "/news/new"), ("fine.org", "/ads/new")]
     found = url_rules.unwanted_urls(spark.createDataFrame(urls, "host string, path string"), rules)
     assert sorted(map(tuple, found.collect())) == [("bad.org", "/new"), ("mixed.org", "/ads/new")]
+
+
+def test_mined_rules_block_what_exhaustive_counting_blocks(spark):
+    rng = random.Random(6)
+    pages = [(f"{rng.choice('ab')}.{rng.choice('cd')}.net", f"/{rng.choice('ef')}/{rng.choice('gh')}/{rng.choice('ij')}") for _ in range(400)]
+    bad = {page: rng.random() < 0.4 for page in sorted(set(pages))}
+    labelled = spark.createDataFrame([(*p, bad[p] or rng.random() < 0.1) for p in pages], "host string, path string, unwanted boolean")
+    tokens = labelled.select("host", "path", "unwanted", url_rules.url_tokens(F.col("host"), F.col("path")).alias("held")).collect()
+    right, held = Counter(), Counter()
+    for row in tokens:
+        for size in range(1, len(row["held"]) + 1):
+            for chosen in combinations(sorted(row["held"]), size):
+                held[chosen] += 1
+                right[chosen] += row["unwanted"]
+    rules = [set(c) for c in held if right[c] >= 10 and right[c] >= 0.9 * held[c]]
+    want = {(r["host"], r["path"]) for r in tokens if any(rule <= set(r["held"]) for rule in rules)}
+    got = url_rules.unwanted_urls(labelled, url_rules.mine_rules(labelled, 10, 0.9)).collect()
+    assert {tuple(r) for r in got} == want and 0 < len(want) < len(bad)
+
+
+def test_deep_shared_paths_and_clashing_columns(spark):
+    deep = "/".join(f"folder{i}" for i in range(40))
+    labelled = [("h.net", f"/{deep}/{kind}/{i}", kind == "bad") for kind in ("bad", "good") for i in range(30)]
+    pages = [(1, f"http://h.net/{deep}/bad/x", "a", "b", "c", "d"), (2, f"http://h.net/{deep}/good/x", None, None, None, None)]
+    found = url_rules.judge_urls(
+        spark.createDataFrame(pages, "page_id int, url string, listed string, mined string, page string, verdict string"),
+        spark.createDataFrame(url_rules.LISTED, "host string, path string, verdict string"),
+        spark.createDataFrame(labelled, "host string, path string, unwanted boolean"))
+    assert sorted((r["page_id"], r["listed"], r["page"], r["verdict"]) for r in found.collect()) == [
+        (1, "a", "c", "block"), (2, None, None, "allow")]
