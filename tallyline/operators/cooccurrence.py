@@ -8,12 +8,17 @@ position holding ``a``, else the end of the line. ``cnt(a, b)`` is how often
 lines, and items compare exactly.
 
 All operators are built-in expressions: per-line work is done with array
-functions inside one row (no shuffle), and only aggregated pair counts cross
-the network.
+functions inside one row (no shuffle). What crosses the network are the
+neighbors of an item in a line, as one text, and for the most frequent items
+pair counts (see :func:`gathered_occurrences`).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +27,11 @@ from tallyline.functions.sequences import (next_occurrence_window, run_counts,
                                            suffix_neighbors)
 from tallyline.session import stored
 
+# Window members that one task counts: few enough that it does so in memory.
+PAIRS_PER_TASK = 2_000_000
+# An item with more than this share of all window members is spread over several tasks.
+FREQUENT_SHARE = 0.01
+
 
 def split_sequences(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
     """``keep..., items``: each non-null line as an ordered ``array<string>``."""
@@ -55,15 +65,19 @@ def occurrence_stripes(seqs: DataFrame, keep: tuple[str, ...] = ("file", "offset
     return with_starts.select(*keep, "pos", "item", run_counts("_w", "_s").alias("stripe"))
 
 
-def neighbor_occurrences(seqs: DataFrame, by: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
+def neighbor_occurrences(seqs: DataFrame, by: tuple[str, ...] = (), outer: bool = False,
+                         only: list[str] | None = None) -> DataFrame:
     """``by..., item, neighbor``: one row per window membership, without positions.
 
     Uses the suffix rule (see ``suffix_neighbors``): per distinct item of a
     line, the non-``item`` elements after its first occurrence. With
     ``outer=True`` an item with no window member still gives one row with a
-    null neighbor, so items with only empty windows stay visible.
+    null neighbor, so items with only empty windows stay visible. ``only``
+    names the items whose windows are wanted, if not all.
     """
     distinct = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
+    if only is not None:
+        distinct = distinct.where(F.col("item").isin(only))
     explode = F.explode_outer if outer else F.explode
     return distinct.select(*by, "item", explode(suffix_neighbors(F.col("items"), F.col("item"))).alias("neighbor"))
 
@@ -74,15 +88,56 @@ def distinct_neighbor_occurrences(seqs: DataFrame) -> DataFrame:
     return distinct.select("item", F.explode(F.array_distinct(suffix_neighbors("items", "item"))).alias("neighbor"))
 
 
-def pair_counts(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """``by..., item, neighbor, cnt``: window counts summed over all sequences.
+def gathered_occurrences(seqs: DataFrame, totals: DataFrame, by: tuple[str, ...] = (),
+                         outer: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`neighbor_occurrences` in two parts: those of most items, and those of the few frequent ones.
+
+    Most pairs of rare items are seen once or twice, so counting them before a
+    shuffle saves nothing and fills the memory. Their window members travel as
+    one text for each item of a line instead, to as many tasks as can count them
+    in memory. All rows of an item are then in one task, and grouping them by
+    item or pair needs no further shuffle.
 
-    Partial aggregation before the shuffle on (by, item, neighbor) collapses
-    repeated pairs within each task; the shuffle key includes the neighbor, so
-    a hot item is spread over all reducers.
+    An item with more than ``FREQUENT_SHARE`` of all window members would hold up
+    its task. There are few of them and their pairs recur, so their rows are left
+    where they are, to be counted before they are shuffled. ``totals`` is
+    :func:`pair_marginals`. The second part is None if no item is that frequent.
     """
-    return (neighbor_occurrences(seqs, by).groupBy(*by, "item", "neighbor")
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    everything = totals.agg(F.sum("total")).first()[0] or 0
+    frequent = [r["item"] for r in totals.groupBy("item").agg(F.sum("total").alias("total"))
+                .where(F.col("total") > FREQUENT_SHARE * everything).select("item").collect()]
+    tasks = max(seqs.sparkSession.sparkContext.defaultParallelism, math.ceil(everything / PAIRS_PER_TASK))
+    distinct = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
+    members = distinct.where(~F.col("item").isin(frequent)).select(
+        *by, "item", suffix_neighbors("items", "item").alias("_members"))
+    if not outer:
+        members = members.where(F.size("_members") > 0)
+    # Items contain no space, so the text splits back into them.
+    texts = members.select(*by, "item", F.when(F.size("_members") > 0, F.concat_ws(" ", "_members")).alias("_text"))
+    explode = F.explode_outer if outer else F.explode
+    rare = texts.repartition(tasks, *by, "item").select(*by, "item", explode(F.split("_text", " ")).alias("neighbor"))
+    if not frequent:
+        return rare, None
+    return rare, neighbor_occurrences(seqs, by, outer, frequent)
+
+
+def _of_all(parts: tuple[DataFrame, DataFrame | None], result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``result`` of both parts of :func:`gathered_occurrences`, which share no item."""
+    return reduce(DataFrame.unionByName, [result(part) for part in parts if part is not None])
+
+
+def _item_totals(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return stored(pair_marginals(seqs, by), "item-totals")
+
+
+def _counted(occurrences: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``by..., item, neighbor, cnt``; a null neighbor, of an item with only empty windows, counts 0."""
+    return occurrences.groupBy(*by, "item", "neighbor").agg(F.count("neighbor").alias("cnt"))
+
+
+def pair_counts(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``by..., item, neighbor, cnt``: window counts summed over all sequences."""
+    return _of_all(gathered_occurrences(seqs, _item_totals(seqs, by), by), lambda part: _counted(part, by))
 
 
 def pair_marginals(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -100,12 +155,22 @@ def pair_marginals(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def pair_frequencies(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``by..., item, neighbor, rel_freq``: each pair count divided by its item's total.
 
-    The totals, one row per item, are summed and written first. Their size is
-    then known: the planner broadcasts them when they are small and splits a hot
-    item over several tasks otherwise.
+    The totals, one row per item, are summed and written first. Only frequent
+    items look theirs up: the planner broadcasts the totals when they are small
+    and splits a hot item over several tasks otherwise. The pairs of any other
+    item are in one task, which sums them itself. A null in ``by`` belongs to no
+    group.
     """
-    return (pair_counts(seqs, by).join(stored(pair_marginals(seqs, by), "item-totals"), [*by, "item"])
-            .select(*by, "item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq")))
+    seqs = seqs.dropna(subset=list(by)) if by else seqs
+    totals = _item_totals(seqs, by)
+    rare, frequent = gathered_occurrences(seqs, totals, by)
+    pair = F.struct("neighbor", "cnt")
+    shares = (_counted(rare, by).groupBy(*by, "item")
+              .agg(F.collect_list(pair).alias("_pairs"), F.sum("cnt").alias("total"))
+              .select(*by, "item", "total", F.inline("_pairs")))
+    if frequent is not None:
+        shares = shares.unionByName(_counted(frequent, by).join(totals, [*by, "item"]))
+    return shares.select(*by, "item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq"))
 
 
 def count_stripes(seqs: DataFrame) -> DataFrame:
