@@ -225,11 +225,13 @@ def stripe_frequencies(seqs: DataFrame) -> DataFrame:
     pair counts) and folded afterwards; the fold reuses the window's
     partitioning by item, so no further shuffle is needed.
     """
-    occ = neighbor_occurrences(seqs, outer=True)
-    counts = occ.groupBy("item", "neighbor").agg(F.count("neighbor").alias("cnt"))
     total = F.sum("cnt").over(Window.partitionBy("item"))
-    shares = counts.select("item", "neighbor", F.try_divide(F.col("cnt"), total).alias("share"))
-    return fold_stripes(shares, value="share", keep_empty=True).select(
+
+    def folded(part: DataFrame) -> DataFrame:
+        shares = _counted(part).select("item", "neighbor", F.try_divide(F.col("cnt"), total).alias("share"))
+        return fold_stripes(shares, value="share", keep_empty=True)
+
+    return _of_all(gathered_occurrences(seqs, _item_totals(seqs), outer=True), folded).select(
         "item", F.col("stripe").cast("map<string,double>").alias("stripe"))
 
 
