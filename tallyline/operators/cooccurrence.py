@@ -259,8 +259,10 @@ def top_neighbors(seqs: DataFrame, k: int = 10) -> DataFrame:
     each task cuts its pairs to ``k`` per item before they are shuffled.
     """
     order = Window.partitionBy("item").orderBy(F.desc("cnt"), F.asc("neighbor"))
-    ranked = pair_counts(seqs).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return (ranked.join(pair_marginals(seqs), "item")
+    totals = _item_totals(seqs)
+    ranked = _of_all(gathered_occurrences(seqs, totals),
+                     lambda part: _counted(part).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    return (ranked.join(totals, "item")
             .select("item", F.col("rank").cast("int").alias("rank"), "neighbor", "cnt",
                     (F.col("cnt") / F.col("total")).alias("rel_freq")))
 
