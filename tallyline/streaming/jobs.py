@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.functions.sequences import suffix_neighbors
-from tallyline.operators.cooccurrence import split_sequences
+from tallyline.operators.cooccurrence import pair_report, split_sequences
 from tallyline.operators.errors import serious_error_counts
 from tallyline.operators.logs import VALID, rejection_summary, with_outcome
 from tallyline.operators.requests import hourly_traffic
@@ -105,37 +104,26 @@ def read_clean(spark: SparkSession, clean: str) -> DataFrame:
     return read_batches(spark, clean, MEASUREMENT_SCHEMA).drop("batch_id")
 
 
-def pair_count_updates(seqs: DataFrame) -> DataFrame:
-    """``item, neighbor, cnt`` rows whose sums are pair counts and, with a null neighbor, item totals.
-
-    Per line and distinct item, one row per window member (weight 1) plus one
-    row with a null neighbor weighted by the number of members. Aggregating by
-    ``(item, neighbor)`` keeps pair counts and item totals in one state store.
-    """
-    per_item = seqs.select(F.explode(F.array_distinct("items")).alias("item"), "items")
-    members = per_item.select("item", suffix_neighbors(F.col("items"), F.col("item")).alias("_s"))
-    rows = members.where(F.size("_s") > 0).select(
-        "item", F.size("_s").alias("_len"),
-        F.explode(F.array_append(F.col("_s"), F.lit(None).cast("string"))).alias("neighbor"))
-    weight = F.when(F.col("neighbor").isNull(), F.col("_len")).otherwise(F.lit(1)).cast("bigint")
-    return rows.select("item", "neighbor", weight.alias("cnt"))
-
-
 def start_pair_frequencies(lines: DataFrame, output: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Running pair counts and item totals in checkpointed state.
+    """Running pair counts and item totals (rows with a null neighbor).
 
-    Both are published, because a new total changes the frequencies of all pairs
-    of its item; :func:`read_pair_frequencies` divides one by the other.
+    Each batch counts its own lines and publishes the counts, to be added to
+    those before it. The published counts are the job's state: no batch looks up
+    or rewrites the pairs it does not have. :func:`read_pair_frequencies` divides
+    the counts by the totals.
     """
-    updates = pair_count_updates(split_sequences(lines, keep=()))
-    state = updates.groupBy("item", "neighbor").agg(F.sum("cnt").alias("cnt"))
-    return _start(state, publisher(output, PAIR), checkpoint, "pair_frequencies", trigger=trigger)
+    add = publisher(output, PAIR, add=True)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        add(pair_report(split_sequences(batch, keep=())).select("item", "neighbor", "cnt"), batch_id)
+
+    return _start(lines, count, checkpoint, "pair_frequencies", mode="append", trigger=trigger)
 
 
 def read_pair_frequencies(spark: SparkSession, output: str) -> DataFrame:
     """``item, neighbor, rel_freq`` of all pairs so far."""
-    counts = read_current(spark, output, PAIR)
+    counts = read_current(spark, output, PAIR, add=True)
     totals = counts.where(F.col("neighbor").isNull()).select("item", F.col("cnt").alias("total"))
     return (counts.where(F.col("neighbor").isNotNull()).join(totals, "item")
             .select("item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq")))

@@ -7,7 +7,8 @@ A job with running totals publishes the rows that each batch changed::
     <root>/published/batch_id=<n>    written last: the whole table to start from, and row counts
 
 Readers take the newest publication, its whole table and the changes since, and
-keep the last row of each key. A new whole table is written once the changes
+keep the last row of each key, or add up its rows if batches publish amounts to
+add instead of new values. A new whole table is written once the changes
 since the last one outnumber its rows, so what a job writes follows the changes
 and what a reader reads stays within twice the table. A batch that is replayed
 after a failure starts from the publication before it and replaces its own files.
@@ -61,7 +62,7 @@ def _write(df: DataFrame, path: str) -> int:
     return seen.get["rows"]
 
 
-def _whole_table(spark: SparkSession, root: str, keys: tuple[str, ...], table: int, until: int) -> DataFrame:
+def _whole_table(spark: SparkSession, root: str, keys: tuple[str, ...], table: int, until: int, add: bool = False) -> DataFrame:
     """The table after batch ``until``: a whole one with the changes since."""
     base = spark.read.parquet(batch_path(f"{root}/tables", table))
     if until == table:
@@ -70,12 +71,16 @@ def _whole_table(spark: SparkSession, root: str, keys: tuple[str, ...], table: i
     changes = spark.read.schema(f"{base._jdf.schema().toDDL()}, batch_id long").option("basePath", f"{root}/changes").parquet(*paths)
     values = [c for c in base.columns if c not in keys]
     newest = (base.withColumn("batch_id", F.lit(table).cast("long")).unionByName(changes).groupBy(*keys)
-              .agg(*(F.max_by(c, "batch_id").alias(c) for c in values)))
+              .agg(*((F.sum(c) if add else F.max_by(c, "batch_id")).alias(c) for c in values)))
     return newest.select(*base.columns)
 
 
-def publish(changed: DataFrame, root: str, keys: tuple[str, ...], batch_id: int, last: Publication | None = None) -> Publication:
-    """Bring the table of ``root`` up to date with the rows that a batch changed, one for each key."""
+def publish(changed: DataFrame, root: str, keys: tuple[str, ...], batch_id: int, last: Publication | None = None,
+            add: bool = False) -> Publication:
+    """Bring the table of ``root`` up to date with the rows that a batch changed, one for each key.
+
+    With ``add=True`` their values are added to those of the table.
+    """
     spark, root = changed.sparkSession, root.rstrip("/")
     if last is None or last.batch_id != batch_id - 1:
         last = latest_publication(spark, root, before=batch_id)
@@ -85,14 +90,14 @@ def publish(changed: DataFrame, root: str, keys: tuple[str, ...], batch_id: int,
         rows = last.changed_rows + _write(changed, batch_path(f"{root}/changes", batch_id))
         new = Publication(batch_id, last.table, last.table_rows, rows)
         if rows > last.table_rows or batch_id - last.table >= MAX_CHANGES:
-            whole = _whole_table(spark, root, keys, last.table, batch_id)
+            whole = _whole_table(spark, root, keys, last.table, batch_id, add)
             new = Publication(batch_id, batch_id, _write(whole, batch_path(f"{root}/tables", batch_id)), 0)
     done = spark.range(1).select(*(F.lit(v).cast("long").alias(c) for c, v in zip(("table", "table_rows", "changed_rows"), astuple(new)[1:])))
     done.write.mode("overwrite").parquet(batch_path(f"{root}/published", batch_id))
     return new
 
 
-def publisher(root: str, keys: tuple[str, ...]) -> Callable[[DataFrame, int], None]:
+def publisher(root: str, keys: tuple[str, ...], add: bool = False) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that publishes changed rows.
 
     With each whole table it removes the files of its own run that came before
@@ -103,7 +108,7 @@ def publisher(root: str, keys: tuple[str, ...]) -> Callable[[DataFrame, int], No
 
     def run(changed: DataFrame, batch_id: int) -> None:
         nonlocal last
-        last = publish(changed, root, keys, batch_id, last)
+        last = publish(changed, root, keys, batch_id, last, add)
         if last.table == batch_id:
             written.append([batch_path(f"{root.rstrip('/')}/tables", batch_id)])
             for path in written.pop(0) if len(written) > 2 else ():
@@ -114,12 +119,12 @@ def publisher(root: str, keys: tuple[str, ...]) -> Callable[[DataFrame, int], No
     return run
 
 
-def read_current(spark: SparkSession, root: str, keys: tuple[str, ...]) -> DataFrame:
-    """The table as of the newest publication."""
+def read_current(spark: SparkSession, root: str, keys: tuple[str, ...], add: bool = False) -> DataFrame:
+    """The table as of the newest publication; ``add`` as in :func:`publish`."""
     newest = latest_publication(spark, root.rstrip("/"))
     if newest is None:
         raise FileNotFoundError(f"nothing was published to {root}")
-    return _whole_table(spark, root.rstrip("/"), keys, newest.table, newest.batch_id)
+    return _whole_table(spark, root.rstrip("/"), keys, newest.table, newest.batch_id, add)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -68,6 +68,8 @@ def test_stream_pair_frequencies_equals_batch(spark):
     everything = _run_waves(spark, ITEM_WAVES, lambda s: streaming.start_pair_frequencies(s, out, ckpt))
     expected = co.pair_frequencies(co.split_sequences(everything))
     assert rows_of(streaming.read_pair_frequencies(spark, out)) == rows_of(expected)
+    # Batches add to the published counts and look up no earlier pair.
+    assert not os.path.exists(os.path.join(ckpt, "state"))
 
 
 def _counts(spark, rows):
