@@ -178,11 +178,10 @@ def count_stripes(seqs: DataFrame) -> DataFrame:
 
     Every item that occurs gets a row, with an empty map when all its windows
     are empty. Equivalent to summing ``occurrence_stripes`` per item, computed
-    from pair counts so that only aggregated rows are shuffled.
+    from pair counts.
     """
-    occ = neighbor_occurrences(seqs, outer=True)
-    counts = occ.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("cnt"))
-    return fold_stripes(counts, keep_empty=True)
+    return _of_all(gathered_occurrences(seqs, _item_totals(seqs), outer=True),
+                   lambda part: fold_stripes(_counted(part), keep_empty=True))
 
 
 def fold_stripes(counts: DataFrame, value: str = "cnt", keep_empty: bool = False) -> DataFrame:
@@ -198,8 +197,12 @@ def fold_stripes(counts: DataFrame, value: str = "cnt", keep_empty: bool = False
 
 
 def merge_stripes(stripes: DataFrame) -> DataFrame:
-    """Element-wise sum of ``item, stripe`` count maps per item; empty maps are kept."""
-    entries = stripes.select("item", F.explode_outer("stripe").alias("neighbor", "cnt"))
+    """Element-wise sum of ``item, stripe`` count maps per item; empty maps are kept.
+
+    An item's maps are brought together whole, so their entries are summed and
+    folded without another shuffle.
+    """
+    entries = stripes.repartition("item").select("item", F.explode_outer("stripe").alias("neighbor", "cnt"))
     summed = entries.groupBy("item", "neighbor").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     return fold_stripes(summed, keep_empty=True)
 

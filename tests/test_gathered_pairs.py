@@ -54,3 +54,8 @@ def test_pairs_of_other_items_are_shuffled_once(seqs):
 def test_estimates_see_each_neighbor_once_per_line(seqs):
     once = co.distinct_neighbor_occurrences(co.split_sequences(line_table(seqs.sparkSession, ["a b c b a b"]), keep=()))
     assert rows_of(once) == Counter([("a", "b"), ("a", "c"), ("b", "c"), ("b", "a"), ("c", "b"), ("c", "a")])
+
+
+def test_merging_stripes_shuffles_them_once(seqs):
+    stripes = co.merge_stripes(co.occurrence_stripes(seqs, keep=()))
+    assert stripes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
