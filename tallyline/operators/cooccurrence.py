@@ -66,30 +66,35 @@ def occurrence_stripes(seqs: DataFrame, keep: tuple[str, ...] = ("file", "offset
 
 
 def neighbor_occurrences(seqs: DataFrame, by: tuple[str, ...] = (), outer: bool = False,
-                         only: list[str] | None = None) -> DataFrame:
+                         only: list[str] | None = None, distinct: bool = False) -> DataFrame:
     """``by..., item, neighbor``: one row per window membership, without positions.
 
     Uses the suffix rule (see ``suffix_neighbors``): per distinct item of a
     line, the non-``item`` elements after its first occurrence. With
     ``outer=True`` an item with no window member still gives one row with a
     null neighbor, so items with only empty windows stay visible. ``only``
-    names the items whose windows are wanted, if not all.
+    names the items whose windows are wanted, if not all. With ``distinct=True``
+    each neighbor of an item counts once per line.
     """
-    distinct = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
+    per_item = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
     if only is not None:
-        distinct = distinct.where(F.col("item").isin(only))
+        per_item = per_item.where(F.col("item").isin(only))
     explode = F.explode_outer if outer else F.explode
-    return distinct.select(*by, "item", explode(suffix_neighbors(F.col("items"), F.col("item"))).alias("neighbor"))
+    members = suffix_neighbors("items", "item")
+    return per_item.select(*by, "item", explode(F.array_distinct(members) if distinct else members).alias("neighbor"))
 
 
 def distinct_neighbor_occurrences(seqs: DataFrame) -> DataFrame:
-    """``item, neighbor``: every neighbor of an item once per line."""
-    distinct = seqs.select("items", F.explode(F.array_distinct("items")).alias("item"))
-    return distinct.select("item", F.explode(F.array_distinct(suffix_neighbors("items", "item"))).alias("neighbor"))
+    """``item, neighbor``: every neighbor of an item once per line.
+
+    The rows of an item are in one task, unless it is frequent (see
+    :func:`gathered_occurrences`), so that a task needs one sketch or set for it.
+    """
+    return _of_all(gathered_occurrences(seqs, _item_totals(seqs), distinct=True), lambda part: part)
 
 
 def gathered_occurrences(seqs: DataFrame, totals: DataFrame, by: tuple[str, ...] = (),
-                         outer: bool = False) -> tuple[DataFrame, DataFrame | None]:
+                         outer: bool = False, distinct: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """:func:`neighbor_occurrences` in two parts: those of most items, and those of the few frequent ones.
 
     Most pairs of rare items are seen once or twice, so counting them before a
@@ -107,9 +112,10 @@ def gathered_occurrences(seqs: DataFrame, totals: DataFrame, by: tuple[str, ...]
     frequent = [r["item"] for r in totals.groupBy("item").agg(F.sum("total").alias("total"))
                 .where(F.col("total") > FREQUENT_SHARE * everything).select("item").collect()]
     tasks = max(seqs.sparkSession.sparkContext.defaultParallelism, math.ceil(everything / PAIRS_PER_TASK))
-    distinct = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
-    members = distinct.where(~F.col("item").isin(frequent)).select(
-        *by, "item", suffix_neighbors("items", "item").alias("_members"))
+    per_item = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
+    members = suffix_neighbors("items", "item")
+    members = per_item.where(~F.col("item").isin(frequent)).select(
+        *by, "item", (F.array_distinct(members) if distinct else members).alias("_members"))
     if not outer:
         members = members.where(F.size("_members") > 0)
     # Items contain no space, so the text splits back into them.
@@ -118,7 +124,7 @@ def gathered_occurrences(seqs: DataFrame, totals: DataFrame, by: tuple[str, ...]
     rare = texts.repartition(tasks, *by, "item").select(*by, "item", explode(F.split("_text", " ")).alias("neighbor"))
     if not frequent:
         return rare, None
-    return rare, neighbor_occurrences(seqs, by, outer, frequent)
+    return rare, neighbor_occurrences(seqs, by, outer, frequent, distinct)
 
 
 def _of_all(parts: tuple[DataFrame, DataFrame | None], result: Callable[[DataFrame], DataFrame]) -> DataFrame:
