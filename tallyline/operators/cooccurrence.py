@@ -16,11 +16,15 @@ pair counts (see :func:`gathered_occurrences`).
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyline.functions.sequences import (next_occurrence_window, run_counts,
                                            run_starts, split_items,
@@ -31,6 +35,8 @@ from tallyline.session import stored
 PAIRS_PER_TASK = 2_000_000
 # An item with more than this share of all window members is spread over several tasks.
 FREQUENT_SHARE = 0.01
+# Bytes of window members that are counted in one go.
+COUNTED_BYTES = 4 << 20
 
 
 def split_sequences(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
@@ -108,25 +114,166 @@ def gathered_occurrences(seqs: DataFrame, totals: DataFrame, by: tuple[str, ...]
     where they are, to be counted before they are shuffled. ``totals`` is
     :func:`pair_marginals`. The second part is None if no item is that frequent.
     """
-    everything = totals.agg(F.sum("total")).first()[0] or 0
-    frequent = [r["item"] for r in totals.groupBy("item").agg(F.sum("total").alias("total"))
-                .where(F.col("total") > FREQUENT_SHARE * everything).select("item").collect()]
-    tasks = max(seqs.sparkSession.sparkContext.defaultParallelism, math.ceil(everything / PAIRS_PER_TASK))
-    per_item = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
-    members = suffix_neighbors("items", "item")
-    members = per_item.where(~F.col("item").isin(frequent)).select(
-        *by, "item", (F.array_distinct(members) if distinct else members).alias("_members"))
-    if not outer:
-        members = members.where(F.size("_members") > 0)
-    # Items contain no space, so the text splits back into them.
-    texts = members.select(*by, "item", F.when(F.size("_members") > 0, F.concat_ws(" ", "_members")).alias("_text"))
+    texts, frequent = _gathered_texts(seqs, totals, by, outer)
+    members = F.array_remove(F.split("_text", " "), F.col("item"))
     explode = F.explode_outer if outer else F.explode
-    rare = texts.repartition(tasks, *by, "item").select(*by, "item", explode(F.split("_text", " ")).alias("neighbor"))
+    rare = texts.select(*by, "item", explode(F.array_distinct(members) if distinct else members).alias("neighbor"))
     if not frequent:
         return rare, None
     return rare, neighbor_occurrences(seqs, by, outer, frequent, distinct)
 
 
+def _gathered_texts(seqs: DataFrame, totals: DataFrame, by: tuple[str, ...] = (),
+                    outer: bool = False) -> tuple[DataFrame, list[str]]:
+    """The :func:`_suffix_texts` of most items, with all of an item in one task, and the names of the frequent items."""
+    everything = totals.agg(F.sum("total")).first()[0] or 0
+    frequent = [r["item"] for r in totals.groupBy("item").agg(F.sum("total").alias("total"))
+                .where(F.col("total") > FREQUENT_SHARE * everything).select("item").collect()]
+    tasks = max(seqs.sparkSession.sparkContext.defaultParallelism, math.ceil(everything / PAIRS_PER_TASK))
+    return _suffix_texts(seqs, frequent, by, outer).repartition(tasks, *by, "item"), frequent
+
+
+def _first_places(items: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct item of a line: its first place in the flattened ``items``, its line and the size of its windows.
+
+    An item's windows hold all places after its first one, but for its own.
+    """
+    sizes = pc.fill_null(pc.list_value_length(items), 0).to_numpy()
+    words = items.flatten().dictionary_encode()
+    lines = np.repeat(np.arange(len(sizes)), sizes)
+    _, firsts, places = np.unique(lines * len(words.dictionary) + words.indices.to_numpy(), return_index=True,
+                                  return_counts=True)
+    return firsts, lines[firsts], np.cumsum(sizes)[lines[firsts]] - firsts - places
+
+
+def _suffix_texts(seqs: DataFrame, without: list[str], by: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
+    """``by..., item, _text``: per distinct item of a line, what follows its first place, joined by spaces.
+
+    That is the item's window members and its own repeats. Items contain no
+    space, so the text splits back into them. An item without window members is
+    left out, or with ``outer=True`` has a null text. The items in ``without``
+    are left out too.
+    """
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(len(by))
+            firsts, lines, members = _first_places(lists)
+            items = lists.flatten()
+            wanted = ~pc.is_in(items, value_set=pa.array(without, items.type)).to_numpy(zero_copy_only=False)[firsts]
+            if not outer:
+                wanted &= members > 0
+            firsts, lines, members = firsts[wanted], lines[wanted], members[wanted]
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(items)], items), " ")[0].as_buffer().to_pybytes()
+            starts = np.append(0, np.cumsum(pc.binary_length(items).to_numpy() + 1))
+            begins = starts[firsts + 1]
+            ends = starts[np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())[lines]] - 1
+            # The texts of a long line are far larger than the line.
+            for part in _parts(np.maximum(ends - begins, 0)):
+                found = [joined[a:b] if n else None
+                         for a, b, n in zip(begins[part].tolist(), ends[part].tolist(), members[part].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k).take(pa.array(lines[part])) for k in range(len(by))),
+                     items.take(pa.array(firsts[part])), pa.array(found, pa.binary()).view(pa.string())],
+                    [*by, "item", "_text"])
+
+    schema = seqs.select(*by, F.lit("").alias("item"), F.lit("").alias("_text")).schema
+    return seqs.select(*by, "items").mapInArrow(texts, _nullable(schema))
+
+
+def _nullable(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, f.dataType) for f in schema])
+
+
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Slices of consecutive rows, cut wherever another ``COUNTED_BYTES`` are full."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // COUNTED_BYTES)) + 1
+    ends = [0, *cuts.tolist(), len(sizes)]
+    return (slice(a, b) for a, b in zip(ends, ends[1:]) if a < b)
+
+
+def _count_texts(texts: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """``by..., item, neighbor, cnt, total``: the window members in ``texts``, and their number for each item.
+
+    All texts of an item are in one task.
+    """
+    keys = [*by, "item"]
+    zero = F.lit(0).cast("bigint")
+    schema = _nullable(texts.select(*keys, F.lit("").alias("neighbor"), zero.alias("cnt"), zero.alias("total")).schema)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come in order of their item. The last item of a piece may go on in the next one.
+        item, parts = None, []
+        for piece in _pieces(batches):
+            firsts, groups, neighbors, counts = _count_piece(piece, len(keys))
+            ends = np.searchsorted(groups, np.arange(len(firsts) + 1))
+            names = [[piece.column(k)[int(firsts[at])] for k in range(len(keys))] for at in (0, -1)]
+            done = 0
+            if parts and names[0] == item:
+                parts.append((neighbors[:ends[1]], counts[:ends[1]]))
+                done = 1
+                if len(firsts) == 1:
+                    parts = [_merged(parts)]
+                    continue
+            if parts:
+                yield rows_of_item(item, *_merged(parts))
+            inner = slice(ends[done], ends[-2])
+            if inner.start < inner.stop:
+                totals = np.add.reduceat(counts[inner], ends[done:-2] - ends[done])
+                rows = pa.array(firsts[groups[inner]])
+                yield batch_of([*(piece.column(k).take(rows) for k in range(len(keys))), neighbors[inner],
+                              counts[inner], totals[groups[inner] - done]])
+            item, parts = names[-1], [(neighbors[ends[-2]:], counts[ends[-2]:])]
+        if parts:
+            yield rows_of_item(item, *_merged(parts))
+
+    def batch_of(columns: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
+                                          [*keys, "neighbor", "cnt", "total"])
+
+    def rows_of_item(item: list[pa.Scalar], neighbors: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return batch_of([*(pa.repeat(k, len(counts)) for k in item), neighbors, counts,
+                       np.full(len(counts), counts.sum())])
+
+    return texts.sortWithinPartitions(*keys).mapInArrow(counted, schema)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` of texts, their last column, cut into pieces that are small enough to be counted in one go."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy()
+        yield from (batch.slice(part.start, part.stop - part.start) for part in _parts(sizes))
+
+
+def _count_piece(piece: pa.RecordBatch, n_keys: int) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The first row of each item (its key columns come first), and per pair its item's number, neighbor and count."""
+    change = np.zeros(piece.num_rows, bool)
+    change[0] = True
+    for k in range(n_keys):
+        codes = piece.column(k).dictionary_encode(null_encoding="encode").indices.to_numpy()
+        change[1:] |= codes[1:] != codes[:-1]
+    members = pc.split_pattern(piece.column(n_keys), " ")
+    words = members.flatten().dictionary_encode()
+    group = np.repeat(np.cumsum(change) - 1, pc.list_value_length(members).to_numpy())
+    pairs, counts = np.unique(group * len(words.dictionary) + words.indices.to_numpy(), return_counts=True)
+    groups, codes = np.divmod(pairs, len(words.dictionary))
+    firsts = np.flatnonzero(change)
+    items = piece.column(n_keys - 1).take(pa.array(firsts))
+    own = pc.fill_null(pc.index_in(items, value_set=words.dictionary), -1).to_numpy()
+    others = codes != own[groups]
+    groups, codes, counts = groups[others], codes[others], counts[others]
+    return firsts, groups, words.dictionary.take(pa.array(codes)), counts
+
+
+def _merged(parts: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+    """One item's neighbors and counts from several parts."""
+    if len(parts) == 1:
+        return parts[0]
+    words = pa.concat_arrays([neighbors for neighbors, _ in parts]).dictionary_encode()
+    counts = np.zeros(len(words.dictionary), np.int64)
+    np.add.at(counts, words.indices.to_numpy(), np.concatenate([c for _, c in parts]))
+    return words.dictionary, counts
+
+
 def _of_all(parts: tuple[DataFrame, DataFrame | None], result: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``result`` of both parts of :func:`gathered_occurrences`, which share no item."""
     return reduce(DataFrame.unionByName, [result(part) for part in parts if part is not None])
@@ -143,19 +290,38 @@ def _counted(occurrences: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def pair_counts(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``by..., item, neighbor, cnt``: window counts summed over all sequences."""
-    return _of_all(gathered_occurrences(seqs, _item_totals(seqs, by), by), lambda part: _counted(part, by))
+    rare, frequent = _counted_pairs(seqs, _item_totals(seqs, by), by)
+    rare = rare.drop("total")
+    return rare if frequent is None else rare.unionByName(frequent)
+
+
+def _counted_pairs(seqs: DataFrame, totals: DataFrame, by: tuple[str, ...]) -> tuple[DataFrame, DataFrame | None]:
+    """``by..., item, neighbor, cnt`` in the two parts of :func:`gathered_occurrences`, the first with each item's ``total``.
+
+    The window members are counted as columns, straight from the texts in which
+    they travel, so that no row is made for each of them.
+    """
+    texts, frequent = _gathered_texts(seqs, totals, by)
+    rare = _count_texts(texts, by)
+    if not frequent:
+        return rare, None
+    return rare, _counted(neighbor_occurrences(seqs, by, only=frequent), by)
 
 
 def pair_marginals(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``by..., item, total``: the summed window length of each item that has a neighbor.
 
-    Only window lengths are summed, one per distinct item of a line, so no
-    pair is ever built.
+    Only window lengths are summed, from the places of a line, so no pair is
+    ever built.
     """
-    distinct = seqs.select(*by, "items", F.explode(F.array_distinct("items")).alias("item"))
-    return (distinct.groupBy(*by, "item")
-            .agg(F.sum(F.size(suffix_neighbors("items", "item"))).cast("bigint").alias("total"))
-            .where(F.col("total") > 0))
+    place = F.sequence(F.lit(1), F.size("items"))
+    places = (seqs.where(F.size("items") > 0)
+              .select(*by, "items", F.explode(F.arrays_zip(F.col("items").alias("item"), place.alias("place"))).alias("p"))
+              .select(*by, "items", "p.item", "p.place"))
+    # An item's windows hold all places from its first one on, except for its own.
+    first = F.array_position("items", F.col("item")) == F.col("place")
+    held = F.when(first, F.size("items") - F.col("place") + 1).otherwise(0) - 1
+    return places.groupBy(*by, "item").agg(F.sum(held).cast("bigint").alias("total")).where(F.col("total") > 0)
 
 
 def pair_frequencies(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -169,13 +335,9 @@ def pair_frequencies(seqs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """
     seqs = seqs.dropna(subset=list(by)) if by else seqs
     totals = _item_totals(seqs, by)
-    rare, frequent = gathered_occurrences(seqs, totals, by)
-    pair = F.struct("neighbor", "cnt")
-    shares = (_counted(rare, by).groupBy(*by, "item")
-              .agg(F.collect_list(pair).alias("_pairs"), F.sum("cnt").alias("total"))
-              .select(*by, "item", "total", F.inline("_pairs")))
+    shares, frequent = _counted_pairs(seqs, totals, by)
     if frequent is not None:
-        shares = shares.unionByName(_counted(frequent, by).join(totals, [*by, "item"]))
+        shares = shares.unionByName(frequent.join(totals, [*by, "item"]))
     return shares.select(*by, "item", "neighbor", (F.col("cnt") / F.col("total")).alias("rel_freq"))
 
 

@@ -51,6 +51,28 @@ def test_pairs_of_other_items_are_shuffled_once(seqs):
     assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_pairs_are_counted_without_a_row_for_each_window_member(seqs):
+    counts = co.pair_counts(seqs.where("NOT array_contains(items, 'the')"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "split(_text" not in plan
+
+
+def test_items_may_go_on_in_the_next_batch(seqs):
+    spark, expected = seqs.sparkSession, _windows(LINES)
+    totals = Counter()
+    for (item, _), n in expected.items():
+        totals[item] += n
+    for rows in ("1", "3"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+        try:
+            counts = [tuple(r) for r in co.pair_counts(seqs).select("item", "neighbor", "cnt").collect()]
+            shares = [tuple(r) for r in co.pair_frequencies(seqs).collect()]
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert sorted(counts) == sorted((a, b, n) for (a, b), n in expected.items())
+        assert sorted(shares) == sorted((a, b, n / totals[a]) for (a, b), n in expected.items())
+
+
 def test_estimates_see_each_neighbor_once_per_line(seqs):
     once = co.distinct_neighbor_occurrences(co.split_sequences(line_table(seqs.sparkSession, ["a b c b a b"]), keep=()))
     assert rows_of(once) == Counter([("a", "b"), ("a", "c"), ("b", "c"), ("b", "a"), ("c", "b"), ("c", "a")])
