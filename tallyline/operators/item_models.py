@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 import numpy as np
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.cooccurrence import pair_frequencies, top_neighbors
 from tallyline.session import fresh_path, stored
 
+# Candidate sets that are counted in a block in one go.
+SETS_PER_CHUNK = 2000
 # Steps of the walk before its weights are mixed.
 STEPS_PER_ROUND = 8
 
@@ -33,17 +39,72 @@ def next_item_hits(training: DataFrame, test: DataFrame, by: str, k: int = 10) -
 
 
 def frequent_item_sets(seqs: DataFrame, percent: int = 1) -> DataFrame:
-    """``items, cnt, share``: sets of two or more items that at least ``percent`` % of the sequences hold."""
-    baskets = seqs.select(F.array_distinct("items").alias("items"))
-    total = baskets.count()
-    if total == 0:
-        return baskets.select("items", F.lit(0).cast("bigint").alias("cnt"), F.lit(0.0).alias("share"))
-    # Half a sequence below the least count, so that rounding cannot shift it.
+    """``items, cnt, share``: sets of two or more items that at least ``percent`` % of the sequences hold.
+
+    Only frequent items can be in such a set. Blocks of sequences are kept as
+    one row of bits for each of them, so that a block's sequences with a set are
+    the bits that all rows of its items share. Sets grow by one item at a time:
+    two frequent sets that differ in their last item make a candidate, which is
+    counted in every block.
+    """
+    spark, total = seqs.sparkSession, seqs.count()
     least = -(-total * percent // 100)
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
-    return (found.where(F.size("items") >= 2)
-            .select(F.array_sort("items").alias("items"), F.col("freq").alias("cnt"),
-                    (F.col("freq") / total).alias("share")))
+    names = [r["item"] for r in seqs.select(F.explode(F.array_distinct("items")).alias("item")).groupBy("item").count()
+             .where(F.col("count") >= least).orderBy("item").select("item").collect()]
+    blocks = stored(_bit_blocks(seqs, names), "set-blocks")
+    # Items are numbered in order of their names, and sets list them in that order.
+    found, level = [], spark.range(len(names)).select(F.array(F.col("id").cast("int")).alias("set"))
+    while True:
+        head, last = F.slice("set", 1, F.size("set") - 1).alias("head"), F.element_at("set", -1)
+        pairs = level.select(head, last.alias("a")).join(level.select(head, last.alias("b")), "head").where("a < b")
+        candidates = stored(pairs.select(F.concat("head", F.array("a", "b")).alias("set")), "set-candidates")
+        asked = candidates.count()
+        if not asked:
+            break
+        chunk = F.pmod(F.xxhash64("set"), F.lit(-(-asked // SETS_PER_CHUNK)))
+        chunks = candidates.groupBy(chunk.alias("chunk")).agg(F.collect_list("set").alias("sets"))
+        counted = (blocks.crossJoin(chunks).select("sets", _holders(len(names))("bits", "sets").alias("cnt"))
+                   .select(F.explode(F.arrays_zip("sets", "cnt")).alias("c")).groupBy(F.col("c.sets").alias("set"))
+                   .agg(F.sum("c.cnt").alias("cnt")))
+        level = stored(counted.where(F.col("cnt") >= least), "item-sets")
+        found.append(level)
+    if not found:
+        return spark.createDataFrame([], "items array<string>, cnt bigint, share double")
+    name = F.lit(names)
+    return reduce(DataFrame.unionByName, found).select(F.transform("set", lambda i: name[i]).alias("items"), "cnt",
+                                                       (F.col("cnt") / total).alias("share"))
+
+
+def _bit_blocks(seqs: DataFrame, names: list[str]) -> DataFrame:
+    """``bits``: blocks of sequences, each with a row of bits per name that tells which sequences hold it."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            item = pc.fill_null(pc.index_in(lists.flatten(), value_set=pa.array(names, pa.string())), -1).to_numpy()
+            line = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+            # Whole words of 64 sequences.
+            holds = np.zeros((len(names), -(-len(lists) // 64) * 64), bool)
+            holds[item[item >= 0], line[item >= 0]] = True
+            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(holds, axis=1).tobytes()])], ["bits"])
+
+    return seqs.select("items").mapInArrow(packed, "bits binary")
+
+
+def _holders(items: int) -> Callable[..., Column]:
+    """A function that counts the sequences of a block of ``items`` rows of bits with each of some sets of equal size."""
+    @F.arrow_udf("array<bigint>")
+    def holders(bits: pa.Array, sets: pa.Array) -> pa.Array:
+        counts = []
+        for block, wanted in zip(bits, sets):
+            members = np.array(wanted.as_py())
+            rows = np.frombuffer(block.as_py(), np.uint64).reshape(items, -1)
+            held = rows[members[:, 0]]
+            for k in range(1, members.shape[1]):
+                held &= rows[members[:, k]]
+            counts.append(np.bitwise_count(held).sum(axis=1, dtype=np.int64))
+        return pa.array(counts, pa.list_(pa.int64()))
+
+    return holders
 
 
 def walk_scores(seqs: DataFrame, damping: float = 0.85, tolerance: float = 5e-6) -> DataFrame:

@@ -1,6 +1,7 @@
 """Visits, lateness, keywords, word forms, file copies and item models on rows worked out by hand."""
 
 from datetime import datetime
+from itertools import combinations
 
 import pytest
 
@@ -68,6 +69,28 @@ def test_next_items_sets_and_walk(spark):
     assert got == pytest.approx(want, rel=1e-4)
 
 
+def test_sets_are_counted_in_blocks_of_bits(spark, monkeypatch):
+    monkeypatch.setattr(item_models, "SETS_PER_CHUNK", 2)
+    lines = [" ".join(w for w, step in zip("abcdé", (1, 2, 3, 4, 5)) if n % step == 0) for n in range(150)] + ["   ", None, "a a b"]
+    seqs = co.split_sequences(line_table(spark, lines), keep=())
+    held = [set(line.split()) for line in lines if line is not None]
+    want = {}
+    for size in range(2, 6):
+        for items in combinations("abcdé", size):
+            cnt = sum(h.issuperset(items) for h in held)
+            if 100 * cnt >= 3 * len(held):
+                want[items] = (cnt, cnt / len(held))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {tuple(r["items"]): (r["cnt"], r["share"]) for r in item_models.frequent_item_sets(seqs, 3).collect()}
+        # A row of bits, in whole words, for each name.
+        assert {len(r["bits"]) for r in item_models._bit_blocks(seqs, ["a", "b", "c"]).collect()} == {24}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == want and max(map(len, got)) > 2
+    assert item_models.frequent_item_sets(seqs.where("false")).collect() == []
+
+
 def test_merged_position_stripes_keep_empty_maps(spark):
     seqs = co.split_sequences(line_table(spark, ["a b b a c", "q q", "a c"]))
     stripes = {r["item"]: r["stripe"] for r in co.merge_stripes(co.occurrence_stripes(seqs)).collect()}
