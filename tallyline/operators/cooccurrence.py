@@ -143,6 +143,8 @@ def _first_places(items: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     lines = np.repeat(np.arange(len(sizes)), sizes)
     _, firsts, places = np.unique(lines * len(words.dictionary) + words.indices.to_numpy(), return_index=True,
                                   return_counts=True)
+    order = np.argsort(firsts)
+    firsts, places = firsts[order], places[order]
     return firsts, lines[firsts], np.cumsum(sizes)[lines[firsts]] - firsts - places
 
 

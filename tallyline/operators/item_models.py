@@ -121,7 +121,7 @@ def walk_scores(seqs: DataFrame, damping: float = 0.85, tolerance: float = 5e-6)
     change least, and the next round starts there.
     """
     spark = seqs.sparkSession
-    shares = stored(pair_frequencies(seqs), "walk-shares")
+    runs = stored(_share_runs(stored(pair_frequencies(seqs), "walk-shares")), "walk-runs")
     items = stored(seqs.select(F.explode("items").alias("item")).distinct().withColumn("weight", F.lit(1.0)), "walk-items")
     weights, change = items, 1.0
     while change > tolerance:
@@ -129,14 +129,45 @@ def walk_scores(seqs: DataFrame, damping: float = 0.85, tolerance: float = 5e-6)
         weights.select("item", "weight").write.parquet(f"{path}/step=0")
         for step in range(1, STEPS_PER_ROUND + 1):
             before = spark.read.parquet(f"{path}/step={step - 1}")
-            passed = shares.join(before, "item").select(
-                F.col("neighbor").alias("item"), (damping * F.col("weight") * F.col("rel_freq")).alias("weight"))
+            passed = _passed_on(runs.join(before, "item").withColumn("weight", damping * F.col("weight")))
             (items.unionByName(passed).groupBy("item").agg(F.sum("weight").alias("weight"))
              .write.parquet(f"{path}/step={step}"))
         weights, change = _least_changing_mix(spark.read.parquet(path))
     return weights.select("item", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("score"))
 
 
+def _share_runs(shares: DataFrame) -> DataFrame:
+    """``item, neighbors, shares``: ``item, neighbor, rel_freq`` rows, with consecutive ones of an item in one row.
+
+    Rows of one item may come apart, and none grows beyond a batch.
+    """
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            item, neighbor, share = batch.columns
+            codes = item.dictionary_encode().indices.to_numpy()
+            firsts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            ends = pa.array(np.append(firsts, len(codes)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [item.take(pa.array(firsts)), *(pa.ListArray.from_arrays(ends, c) for c in (neighbor, share))],
+                ["item", "neighbors", "shares"])
+
+    return (shares.select("item", "neighbor", "rel_freq")
+            .mapInArrow(folded, "item string, neighbors array<string>, shares array<double>"))
+
+
+def _passed_on(runs: DataFrame) -> DataFrame:
+    """``item, weight``: what neighbors get of the ``weight`` of items, summed up within each batch."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight, neighbors, shares = batch.columns
+            words = neighbors.flatten().dictionary_encode()
+            parts = np.repeat(weight.to_numpy(), pc.list_value_length(neighbors).to_numpy()) * shares.flatten().to_numpy()
+            sums = np.bincount(words.indices.to_numpy(), parts, len(words.dictionary))
+            yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(sums)], ["item", "weight"])
+
+    return runs.select("weight", "neighbors", "shares").mapInArrow(summed, "item string, weight double")
+
+
 def _least_changing_mix(steps: DataFrame) -> tuple[DataFrame, float]:
     """The best mix of a round's weights (``item, step, weight``), and the largest change of its last step.
 

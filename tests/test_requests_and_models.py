@@ -69,6 +69,15 @@ def test_next_items_sets_and_walk(spark):
     assert got == pytest.approx(want, rel=1e-4)
 
 
+def test_shares_of_an_item_travel_in_one_row(spark):
+    rows = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "c", 1.0), ("a", "d", 0.25)]
+    runs = item_models._share_runs(spark.createDataFrame(rows, "item string, neighbor string, rel_freq double").coalesce(1))
+    assert [tuple(r) for r in runs.collect()] == [("a", ["b", "c"], [0.5, 0.5]), ("b", ["c"], [1.0]), ("a", ["d"], [0.25])]
+    weights = spark.createDataFrame([("a", 2.0), ("b", 3.0)], "item string, weight double")
+    passed = item_models._passed_on(runs.join(weights, "item")).groupBy("item").sum("weight")
+    assert {r[0]: r[1] for r in passed.collect()} == {"b": 1.0, "c": 4.0, "d": 0.5}
+
+
 def test_sets_are_counted_in_blocks_of_bits(spark, monkeypatch):
     monkeypatch.setattr(item_models, "SETS_PER_CHUNK", 2)
     lines = [" ".join(w for w, step in zip("abcdé", (1, 2, 3, 4, 5)) if n % step == 0) for n in range(150)] + ["   ", None, "a a b"]
