@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.llm import decontamination, line_dedup, repeated_text, simhash
 from tallyline.llm.components import connected_components
 from tallyline.llm.cuckoo import CuckooFilter
+from tests.test_plans import SPLIT_ALL
 
 SCHEMA = "doc_id bigint, text string, n_lines int"
 
@@ -79,6 +80,21 @@ def test_repeated_text_equals_brute_force(spark):
     assert sorted(got) == want
 
 
+def test_runs_of_a_very_common_anchor_are_split(spark):
+    before = {k: spark.conf.get(k, None) for k in SPLIT_ALL}
+    try:
+        for k, v in SPLIT_ALL.items():
+            spark.conf.set(k, v)
+        runs = spark.range(20000).selectExpr("if(id < 19000, -1, id div 2) AS anchor", "id div 4 AS whole", "uuid() AS place")
+        found = repeated_text._met_again(runs)
+        assert rows(found.groupBy("mixed").count(), "mixed", "count") == [(False, 1000), (True, 19000)]
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_components_of_a_chain_a_ring_and_loops(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(3, 1), (1, 2), (2, 3), (7, 7), (3, 1)]
     found = connected_components(spark.createDataFrame(links, "u bigint, v bigint"))
